@@ -79,6 +79,7 @@ def assign_keys(
     *,
     groups: Sequence[str] = (),
     weight: str | None = None,
+    known_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
@@ -88,21 +89,19 @@ def assign_keys(
     leading order columns with few distinct values (a batch or a day); the
     first of ``order_cols`` must be numeric, a date or a timestamp and is split
     at quantiles.  With ``weight``, a row takes that many numbers and gets the
-    first of them (a running sum of the weights of earlier rows).
+    first of them (a running sum of the weights of earlier rows).  A caller
+    that already counted the rows passes ``known_rows``.
 
     Expensive inputs should be persisted or checkpointed first: one pass counts
-    the rows and finds the quantiles, the next numbers them.
+    the rows (and, for large inputs, finds the quantiles), the next numbers them.
     """
     order = [F.col(c) for c in (*groups, *order_cols)]
     step = F.lit(1) if weight is None else F.col(weight)
-    probs = [i / max_buckets for i in range(1, max_buckets)]
     num = _order_number(df, order_cols[0])
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(num, probs, 10_000).alias("q"),
-    ).first()
-    n = stats["n"]
     start_col = F.lit(start).cast("long")
+    # A cheap count first (unless the caller counted): most inputs (new
+    # dimension members, daily batches) are small enough to number in one task.
+    n = known_rows if known_rows is not None else df.limit(rows_per_bucket + 1).count()
 
     if n <= rows_per_bucket:
         # The count above bounds this single-task window.
@@ -110,7 +109,12 @@ def assign_keys(
         before = F.coalesce(F.sum(step).over(w), F.lit(0))
         return df.withColumn(key_col, (start_col + before).cast("long"))
 
-    buckets = min(max_buckets, math.ceil(n / rows_per_bucket))
+    probs = [i / max_buckets for i in range(1, max_buckets)]
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(num, probs, 10_000).alias("q"),
+    ).first()
+    buckets = min(max_buckets, math.ceil(stats["n"] / rows_per_bucket))
     stride = max_buckets / buckets
     picked = sorted({stats["q"][int(round(i * stride)) - 1] for i in range(1, buckets)})
     splits = [float("-inf"), *[p for p in picked if math.isfinite(p)], float("inf")]
@@ -137,3 +141,21 @@ def next_key(df: DataFrame, key_col: str) -> int:
     """The first free key after the largest one in ``df`` (0 when it is empty)."""
     top = df.agg(F.max(key_col)).first()[0]
     return 0 if top is None else int(top) + 1
+
+
+def count_many(frames: Sequence[DataFrame], limit: int | None = None) -> list[int]:
+    """Row counts of several DataFrames in one job whose branches run side by side.
+
+    With ``limit``, a count stops mattering above ``limit`` (it is capped there).
+    """
+    if not frames:
+        return []
+    parts = []
+    for i, df in enumerate(frames):
+        src = df if limit is None else df.limit(limit + 1)
+        parts.append(src.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    got = {r["i"]: r["n"] for r in union.collect()}
+    return [got[i] for i in range(len(frames))]

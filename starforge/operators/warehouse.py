@@ -49,6 +49,24 @@ class Warehouse:
             return 0 if top is None else int(top) + 1
         return next_key(self.tables[table], key)
 
+    def find_high_keys(self, keys: Mapping[str, str]) -> None:
+        """Fill in the largest key of each table in ``keys`` (table to key column) not known yet.
+
+        All missing maxima come from one job over the key columns only.
+        """
+        missing = [t for t in keys if t not in self.high_keys]
+        if not missing:
+            return
+        parts = [
+            self.tables[t].agg(F.max(keys[t]).cast("long").alias("k")).select(F.lit(t).alias("t"), "k")
+            for t in missing
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        for row in union.collect():
+            self.high_keys[row["t"]] = row["k"]
+
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns in order."""
@@ -61,6 +79,28 @@ def date_attributes(dim: Dimension, star: StarSchema) -> Callable[[DataFrame], D
     return None
 
 
+def new_members(existing: DataFrame, batch: DataFrame, dim: Dimension, *,
+                period_col: str = FIRST_PERIOD, order_col: str = FIRST_ID) -> DataFrame:
+    """Distinct batch values of ``dim`` that no member holds, with first period and id.
+
+    ``batch`` holds the dimension's natural columns plus ``period_col`` and
+    ``order_col``; repeated values are fine.
+    """
+    values = first_seen_in_period(batch, dim.natural, F.col(period_col), order_col,
+                                  period_alias=FIRST_PERIOD, alias="__o")
+    return anti_join_null_safe(values, existing, dim.natural)
+
+
+def key_members(new: DataFrame, dim: Dimension, start: int, *,
+                attributes: Callable[[DataFrame], DataFrame] | None = None,
+                known_rows: int | None = None) -> DataFrame:
+    """Number new members from ``start`` in first-seen order; add attributes after de-duplication."""
+    added = assign_keys(new, ["__o"], dim.key, start, groups=[FIRST_PERIOD], known_rows=known_rows)
+    if attributes is not None:
+        added = attributes(added)
+    return added.select(*[F.col(f.name).cast(f.dataType) for f in dim.schema.fields], FIRST_PERIOD)
+
+
 def merge_dimension(
     existing: DataFrame,
     batch: DataFrame,
@@ -70,22 +110,17 @@ def merge_dimension(
     period_col: str = FIRST_PERIOD,
     order_col: str = FIRST_ID,
     attributes: Callable[[DataFrame], DataFrame] | None = None,
+    known_new: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(merged dimension, added members).
+    """(merged dimension, added members with the period they were first seen in).
 
-    ``batch`` holds the dimension's natural columns plus ``period_col`` and
-    ``order_col``; repeated values are fine.  Attributes are computed after
-    de-duplication, once per new member.
+    Existing members keep their keys and values; unseen values get keys from
+    ``start`` (default: largest existing key + 1).
     """
-    values = first_seen_in_period(batch, dim.natural, F.col(period_col), order_col,
-                                  period_alias="__p", alias="__o")
-    new = anti_join_null_safe(values, existing, dim.natural)
+    new = new_members(existing, batch, dim, period_col=period_col, order_col=order_col)
     start = next_key(existing, dim.key) if start is None else start
-    added = assign_keys(new, ["__o"], dim.key, start, groups=["__p"])
-    if attributes is not None:
-        added = attributes(added)
-    added = conform(added, dim.schema)
-    return conform(existing, dim.schema).unionByName(added), added
+    added = key_members(new, dim, start, attributes=attributes, known_rows=known_new)
+    return conform(existing, dim.schema).unionByName(conform(added, dim.schema)), added
 
 
 def key_lookup(dim_table: DataFrame, dim: Dimension) -> DataFrame:
@@ -129,8 +164,8 @@ def canonical_fact_keys(fact: DataFrame, dims: Mapping[str, DataFrame], star: St
     return out
 
 
-def facts_on_dates(fact: DataFrame, dates: DataFrame, date_table: DataFrame, star: StarSchema = MARKET_WATCH
-                   ) -> DataFrame:
+def facts_on_dates(fact: DataFrame, dates: DataFrame, date_table: DataFrame, star: StarSchema = MARKET_WATCH,
+                   date_rows: int | None = None) -> DataFrame:
     """Facts whose date key belongs to one of ``dates`` (a column named as the date).
 
     Only those facts can equal an observation of the batch, so the anti-join
@@ -141,7 +176,7 @@ def facts_on_dates(fact: DataFrame, dates: DataFrame, date_table: DataFrame, sta
     keys = date_table.join(dates, star.date_column, "left_semi").select(
         F.col(date_dim.key).alias("__date_key")
     )
-    keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(keys, known_rows=date_rows)
     return fact.join(keys, fact[date_dim.fact_key] == keys["__date_key"], "left_semi")
 
 
@@ -160,8 +195,9 @@ def new_facts(
 
     Ids continue from ``start`` in the order of (period, smallest staging id).
     """
+    date_rows = None if dim_rows is None else dim_rows.get(star.date_dimension)
     relevant = facts_on_dates(existing_fact, obs_keyed.select(star.date_column).distinct(),
-                              dims[star.date_dimension], star)
+                              dims[star.date_dimension], star, date_rows)
     relevant = canonical_fact_keys(relevant, dims, star, dim_rows)
     fresh = anti_join_null_safe(obs_keyed, relevant, star.keyed_columns)
     numbered = assign_keys(fresh, [order_col], star.fact_id, start, groups=[period_col])

@@ -170,18 +170,20 @@ class WarehouseStore:
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         schemas = {name: table_schema(name, self.star) for name in append}
+        present: dict[str, set[str]] = {}
         for name, df in append.items():
-            cols = [*schemas[name].fieldNames(), period_col]
-            self._write(df.select(*cols), name, f"{folder}/{name}", extra_partition=period_col)
+            cols = [F.col(f.name).cast(f.dataType) for f in schemas[name].fields]
+            path = f"{folder}/{name}"
+            self._write(df.select(*cols, F.col(period_col)), name, path, extra_partition=period_col)
+            # The periods present are the partition folders just written.
+            written = self.spark.read.parquet(path).select(F.col(period_col).cast("string")).distinct()
+            present[name] = {r[0] for r in written.collect()}
         manifest = {} if base is None else {k: list(v) for k, v in json.loads(base["manifest"]).items()}
-        present = {
-            name: {r[0] for r in df.select(period_col).distinct().collect()} for name, df in append.items()
-        }
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")
         rows = []
         for i, p in enumerate(periods):
             for name in append:
-                if p in present[name]:
+                if str(p) in present[name]:
                     manifest.setdefault(name, []).append(f"{folder}/{name}/{period_col}={p}")
             if high_keys_by_period is not None:
                 keys.update(high_keys_by_period[i])
