@@ -108,9 +108,11 @@ class WarehouseStore:
 
     def _write(self, df: DataFrame, name: str, path: str, extra_partition: str | None = None) -> None:
         parts = [c for c in (extra_partition, self.partition_by.get(name)) if c]
-        writer = df.write.mode("errorifexists")
         if parts:
-            writer = writer.partitionBy(*parts)
+            # Few files per partition value; adaptive execution splits large ones.
+            writer = df.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(path)
 
     def adopt(self, paths: Mapping[str, str], label: str = "adopted") -> dict:
