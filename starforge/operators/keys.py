@@ -71,70 +71,91 @@ def _order_number(df: DataFrame, col: str) -> Column:
     return F.coalesce(num.cast("double"), F.lit(float("-inf")))
 
 
-def assign_keys(
+def prefix_aggregate(
     df: DataFrame,
     order_cols: Sequence[str],
-    key_col: str,
-    start: int = 0,
+    value: Column,
+    how: str,
+    out_col: str,
     *,
     groups: Sequence[str] = (),
-    weight: str | None = None,
     known_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """Number rows gap-free in the order of ``groups`` then ``order_cols``, from ``start``.
-
-    ``order_cols`` (with ``groups``) must order the rows totally.  ``groups`` are
-    leading order columns with few distinct values (a batch or a day); the
-    first of ``order_cols`` must be numeric, a date or a timestamp and is split
-    at quantiles.  With ``weight``, a row takes that many numbers and gets the
-    first of them (a running sum of the weights of earlier rows).  A caller
-    that already counted the rows passes ``known_rows``.
-
-    Expensive inputs should be persisted or checkpointed first: one pass counts
-    the rows (and, for large inputs, finds the quantiles), the next numbers them.
+    """Add ``out_col``: the ``how`` ('sum', 'max' or 'min') of ``value`` over all
+    rows strictly before each row in the order of ``groups`` then ``order_cols``.
+
+    NULL when there is no earlier row (or only NULL values).  ``groups`` are
+    leading order columns with few distinct values; the first of
+    ``order_cols`` must be numeric, a date or a timestamp.  Large inputs are
+    split at approximate quantiles of that column: each bucket is processed
+    in its own task, and a table of per-bucket totals (at most ``max_buckets``
+    rows per group value) carries what came before each bucket.
     """
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
+    combine = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+               "max": F.greatest, "min": F.least}[how]
     order = [F.col(c) for c in (*groups, *order_cols)]
-    step = F.lit(1) if weight is None else F.col(weight)
-    num = _order_number(df, order_cols[0])
-    start_col = F.lit(start).cast("long")
     # A cheap count first (unless the caller counted): most inputs (new
-    # dimension members, daily batches) are small enough to number in one task.
+    # dimension members, daily batches) are small enough for one task.
     n = known_rows if known_rows is not None else df.limit(rows_per_bucket + 1).count()
 
     if n <= rows_per_bucket:
         # The count above bounds this single-task window.
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum(step).over(w), F.lit(0))
-        return df.withColumn(key_col, (start_col + before).cast("long"))
+        return df.withColumn(out_col, agg(value).over(w))
 
+    num = _order_number(df, order_cols[0])
     probs = [i / max_buckets for i in range(1, max_buckets)]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(num, probs, 10_000).alias("q"),
-    ).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(num, probs, 10_000).alias("q")).first()
     buckets = min(max_buckets, math.ceil(stats["n"] / rows_per_bucket))
     stride = max_buckets / buckets
     picked = sorted({stats["q"][int(round(i * stride)) - 1] for i in range(1, buckets)})
     splits = [float("-inf"), *[p for p in picked if math.isfinite(p)], float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=_ORDER, outputCol=_BUCKET).transform(
-        df.withColumn(_ORDER, num)
+        df.withColumn(_ORDER, num).withColumn("__value", value)
     )
     bucket_key = [*groups, _BUCKET]
-    counts = bucketed.groupBy(*bucket_key).agg(F.sum(step).alias("__n"))
+    totals = bucketed.groupBy(*bucket_key).agg(agg("__value").alias("__total"))
     # At most len(splits) rows per group value: small enough for one task and a broadcast.
-    offsets = counts.select(
+    before_bucket = totals.select(
         *bucket_key,
-        (F.sum("__n").over(Window.orderBy(*bucket_key)) - F.col("__n")).alias(_OFFSET),
+        agg("__total").over(Window.orderBy(*bucket_key).rowsBetween(Window.unboundedPreceding, -1)).alias(_OFFSET),
     )
     w = Window.partitionBy(*bucket_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(step).over(w), F.lit(0))
-    return (
-        bucketed.join(F.broadcast(offsets), bucket_key)
-        .withColumn(key_col, (start_col + F.col(_OFFSET) + before).cast("long"))
-        .drop(_ORDER, _BUCKET, _OFFSET)
-    )
+    out = bucketed.join(F.broadcast(before_bucket), bucket_key).withColumn("__within", agg("__value").over(w))
+    result = combine(F.col(_OFFSET), F.col("__within"))
+    if how == "sum":
+        result = F.when(F.col(_OFFSET).isNull() & F.col("__within").isNull(), F.lit(None)).otherwise(result)
+    return out.withColumn(out_col, result).drop(_ORDER, _BUCKET, _OFFSET, "__value", "__within")
+
+
+def assign_keys(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    key_col: str,
+    start: int = 0,
+    *,
+    groups: Sequence[str] = (),
+    weight: str | None = None,
+    known_rows: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+) -> DataFrame:
+    """Number rows gap-free in the order of ``groups`` then ``order_cols``, from ``start``.
+
+    ``order_cols`` (with ``groups``) must order the rows totally.  With
+    ``weight``, a row takes that many numbers and gets the first of them.  A
+    caller that already counted the rows passes ``known_rows``.  Expensive
+    inputs should be persisted or checkpointed first: one pass counts the rows
+    (and, for large inputs, finds the quantiles), the next numbers them.
+    """
+    step = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    out = prefix_aggregate(df, order_cols, step, "sum", "__before", groups=groups, known_rows=known_rows,
+                           rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+    key = F.lit(start).cast("long") + F.coalesce(F.col("__before"), F.lit(0).cast("long"))
+    return out.withColumn(key_col, key).drop("__before")
 
 
 def next_key(df: DataFrame, key_col: str) -> int:
