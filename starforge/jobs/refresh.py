@@ -40,11 +40,12 @@ def new_store(spark: SparkSession, data_dir: str | None, label: str = "warehouse
     return store, base
 
 
-# The cleaned, distinct observations and the merged keys of a full refresh, as SQL.
+# The cleaned, distinct observations of a refresh, as SQL; ``period`` is an
+# expression over ``loaddate`` that splits the batch into successive runs.
 _OBS_SQL = f"""
 obs AS (
   SELECT companyfullname, stockshortname, stockcode, marketname, shariah, sector, marketcap,
-         {", ".join(m for m in MEASURES)}, loaddate, min(id) AS first_id
+         {", ".join(m for m in MEASURES)}, loaddate, {{period}} AS period, min(id) AS first_id
   FROM (
     SELECT id, companyfullname, stockshortname, stockcode, marketname, shariah, sector, marketcap,
            {", ".join(clean_measure_sql(m) + " AS " + m for m in MEASURES)},
@@ -53,53 +54,59 @@ obs AS (
   ) GROUP BY ALL
 )"""
 
+_DIMENSIONS_SQL = [
+    ("dim_bursacomp", "company_key", ["companyfullname", "stockshortname", "stockcode"]),
+    ("dim_market", "market_key", ["marketname"]),
+    ("dim_shariahcompliance", "shariah_key", ["shariah"]),
+    ("dim_sector", "sector_key", ["sector"]),
+    ("dim_date", "date_key", ["loaddate"]),
+]
 
-def _dim_sql(table: str, key: str, cols: list[str]) -> str:
+
+def _dim_sql(table: str, key: str, cols: list[str], source: str) -> str:
     nat = ", ".join(cols)
     cond = " AND ".join(f"d.{c} IS NOT DISTINCT FROM v.{c}" for c in cols)
     return f"""
 {table}_new AS (
-  SELECT {nat}, min(first_id) AS first_id FROM obs GROUP BY ALL
+  SELECT {nat}, min({{'p': period, 'i': first_id}}) AS f FROM obs GROUP BY ALL
 ), {table}_m AS (
-  SELECT {key}, {nat} FROM {table}
+  SELECT {key}, {nat} FROM {source}
   UNION ALL
-  SELECT (SELECT coalesce(max({key}), -1) FROM {table}) + row_number() OVER (ORDER BY first_id), {nat}
-  FROM {table}_new v WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE {cond})
+  SELECT (SELECT coalesce(max({key}), -1) FROM {source}) + row_number() OVER (ORDER BY f.p, f.i), {nat}
+  FROM {table}_new v WHERE NOT EXISTS (SELECT 1 FROM {source} d WHERE {cond})
 ), {table}_k AS (
   SELECT {nat}, min({key}) AS {key} FROM {table}_m GROUP BY ALL
 )"""
 
 
-def _refresh_sql(batch_filter: str = "") -> str:
-    dims = [
-        ("dim_bursacomp", "company_key", ["companyfullname", "stockshortname", "stockcode"]),
-        ("dim_market", "market_key", ["marketname"]),
-        ("dim_shariahcompliance", "shariah_key", ["shariah"]),
-        ("dim_sector", "sector_key", ["sector"]),
-        ("dim_date", "date_key", ["loaddate"]),
-    ]
-    ctes = [_OBS_SQL.format(batch_filter=batch_filter)] + [_dim_sql(*d) for d in dims]
+def _refresh_sql(batch_filter: str = "", period: str = "0", empty: bool = False) -> str:
+    """New fact rows of a refresh: each distinct observation not yet in the fact,
+    keyed against the merged dimensions, ids in (period, first staging id) order."""
+    src = {t: (f"(SELECT * FROM {t} WHERE false)" if empty else t) for t, _, _ in _DIMENSIONS_SQL}
+    fact = "(SELECT * FROM fact_marketwatch WHERE false)" if empty else "fact_marketwatch"
+    ctes = [_OBS_SQL.format(batch_filter=batch_filter, period=period)]
+    ctes += [_dim_sql(t, k, c, src[t]) for t, k, c in _DIMENSIONS_SQL]
     joins = "\n".join(
         f"LEFT JOIN {t}_k ON " + " AND ".join(f"o.{c} IS NOT DISTINCT FROM {t}_k.{c}" for c in cols)
-        for t, _, cols in dims
+        for t, _, cols in _DIMENSIONS_SQL
     )
     keyed = f"""
 keyed AS (
-  SELECT o.first_id, dim_bursacomp_k.company_key, dim_market_k.market_key, dim_shariahcompliance_k.shariah_key,
-         dim_sector_k.sector_key, o.marketcap, {", ".join("o." + m for m in MEASURES)},
-         dim_date_k.date_key AS loaddate_key
+  SELECT o.period, o.first_id, dim_bursacomp_k.company_key, dim_market_k.market_key,
+         dim_shariahcompliance_k.shariah_key, dim_sector_k.sector_key, o.marketcap,
+         {", ".join("o." + m for m in MEASURES)}, dim_date_k.date_key AS loaddate_key
   FROM obs o
   {joins}
 ), existing AS (
   SELECT f.* REPLACE (
-    coalesce((SELECT min(c.company_key) FROM dim_bursacomp m JOIN dim_bursacomp c
+    coalesce((SELECT min(c.company_key) FROM {src["dim_bursacomp"]} m JOIN {src["dim_bursacomp"]} c
               ON m.companyfullname IS NOT DISTINCT FROM c.companyfullname
              AND m.stockshortname IS NOT DISTINCT FROM c.stockshortname
              AND m.stockcode IS NOT DISTINCT FROM c.stockcode WHERE m.company_key = f.company_key), f.company_key)
       AS company_key,
-    coalesce((SELECT min(c.date_key) FROM dim_date m JOIN dim_date c ON m.loaddate = c.loaddate
+    coalesce((SELECT min(c.date_key) FROM {src["dim_date"]} m JOIN {src["dim_date"]} c ON m.loaddate = c.loaddate
               WHERE m.date_key = f.loaddate_key), f.loaddate_key) AS loaddate_key)
-  FROM fact_marketwatch f
+  FROM {fact} f
 ), fresh AS (
   SELECT k.* FROM keyed k WHERE NOT EXISTS (
     SELECT 1 FROM existing e WHERE
@@ -107,7 +114,7 @@ keyed AS (
 )"""
     fact_cols = ", ".join(MARKET_WATCH.keyed_columns)
     return "WITH " + ",".join(ctes) + "," + keyed + f"""
-SELECT CAST((SELECT coalesce(max(id), -1) FROM fact_marketwatch) + row_number() OVER (ORDER BY first_id) AS BIGINT)
+SELECT CAST((SELECT coalesce(max(id), -1) FROM {fact}) + row_number() OVER (ORDER BY period, first_id) AS BIGINT)
        AS id, {fact_cols}
 FROM fresh"""
 
@@ -119,6 +126,14 @@ REFRESH_WAREHOUSE_LATEST_SQL = (
     + _refresh_sql("AND CAST(loaddatetime AS DATE) = (SELECT max(CAST(loaddatetime AS DATE)) FROM scrapcomp)")
     + ")"
 )
+INITIAL_WAREHOUSE_LOAD_SQL = _refresh_sql(empty=True)
+REFRESH_TWO_BATCHES_SQL = (
+    "SELECT * FROM fact_marketwatch UNION ALL ("
+    + _refresh_sql(period=f"CASE WHEN loaddate <= DATE '{TWO_BATCH_SPLIT_DATE}' THEN 0 ELSE 1 END")
+    + ")"
+)
+DAILY_BACKFILL_REPLAY_SQL = "SELECT * FROM fact_marketwatch UNION ALL (" + _refresh_sql(period="loaddate") + ")"
+RESUME_REFRESH_AFTER_STOP_SQL = REFRESH_WAREHOUSE_FULL_SQL
 
 
 def merge_fact_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +161,7 @@ def refresh_warehouse_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESHED_MARKET_WATCH_SQL = f"""
-WITH prev AS ({DENORMALIZED_MARKET_WATCH_SQL}), {_OBS_SQL.format(batch_filter="")}
+WITH prev AS ({DENORMALIZED_MARKET_WATCH_SQL}), {_OBS_SQL.format(batch_filter="", period="0")}
 SELECT * FROM prev
 UNION ALL
 SELECT {", ".join(NATURAL_COLUMNS)} FROM obs o WHERE NOT EXISTS (
@@ -202,3 +217,16 @@ def refresh_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     return reduce(lambda x, y: x.unionByName(y), frames)
 
+
+
+def legacy_refresh_reproduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact as the original refresh rebuilds it: renumbered, companies found by code alone."""
+    from starforge.plans.legacy import legacy_refresh
+
+    tables = legacy_refresh(read_staging(spark, data_dir), read_warehouse(spark, data_dir))
+    return tables[MARKET_WATCH.fact]
+
+
+REFRESH_RERUN_UNCHANGED_SQL = "SELECT table_name, CAST(0 AS BIGINT) AS n FROM (VALUES " + ", ".join(
+    f"('{t}')" for t in MARKET_WATCH.tables
+) + ") AS t(table_name)"

@@ -35,15 +35,20 @@ def distinct_keep_first(df: DataFrame, cols: Sequence[str], order_col: str = "id
     return df.groupBy(*cols).agg(F.min(order_col).alias(alias))
 
 
-def first_seen_in_period(df: DataFrame, cols: Sequence[str], period: Column, order_col: str = "id",
+def first_seen_in_period(df: DataFrame, cols: Sequence[str], period: Column | None, order_col: str = "id",
                          period_alias: str = "first_period", alias: str = "first_id") -> DataFrame:
     """DISTINCT over ``cols`` keeping the first period a value appears in and its
-    smallest ``order_col`` within that period (a lexicographic minimum)."""
-    first = F.min(F.struct(period.alias("p"), F.col(order_col).alias("o")))
-    return (
-        df.groupBy(*cols)
-        .agg(first.alias("__first"))
-        .select(*cols, F.col("__first.p").alias(period_alias), F.col("__first.o").alias(alias))
+    smallest ``order_col`` within that period (a lexicographic minimum).
+
+    Both steps are hash aggregations with partial (map-side) aggregation: the
+    smallest id per value and period, then the earliest period per value and
+    the id that goes with it.  ``period=None`` means a single period, 0.
+    """
+    if period is None:
+        return df.groupBy(*cols).agg(F.lit(0).alias(period_alias), F.min(order_col).alias(alias))
+    per_period = df.groupBy(*cols, period.alias("__p")).agg(F.min(order_col).alias("__o"))
+    return per_period.groupBy(*cols).agg(
+        F.min("__p").alias(period_alias), F.min_by("__o", "__p").alias(alias)
     )
 
 

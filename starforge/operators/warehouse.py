@@ -129,25 +129,35 @@ def key_lookup(dim_table: DataFrame, dim: Dimension) -> DataFrame:
 
 
 def resolve_keys(obs: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
-                 dim_rows: Mapping[str, int] | None = None) -> DataFrame:
-    """Attach the five surrogate keys to each observation (NULL equal to NULL)."""
+                 dim_rows: Mapping[str, int] | None = None, shared: set[str] | None = None) -> DataFrame:
+    """Attach the five surrogate keys to each observation (NULL equal to NULL).
+
+    ``shared`` names the dimensions where some natural value has several
+    members (by default, all are assumed to); only those need the smallest
+    key per value picked first.
+    """
     out = obs
     for dim in star.dimensions:
         rows = None if dim_rows is None else dim_rows.get(dim.table)
-        out = lookup_keys(out, key_lookup(dims[dim.table], dim), dim.natural, dim.key,
-                          key_alias=dim.fact_key, broadcast_rows=rows)
+        table = dims[dim.table]
+        if shared is None or dim.table in shared:
+            table = key_lookup(table, dim)
+        out = lookup_keys(out, table, dim.natural, dim.key, key_alias=dim.fact_key, broadcast_rows=rows)
     return out
 
 
 def canonical_fact_keys(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
-                        dim_rows: Mapping[str, int] | None = None) -> DataFrame:
+                        dim_rows: Mapping[str, int] | None = None, shared: set[str] | None = None) -> DataFrame:
     """Rewrite each fact key to the key ``resolve_keys`` gives its member's value.
 
     Members that share a natural value (a date loaded twice) then compare equal.
-    NULL keys and keys with no member are kept as they are.
+    NULL keys and keys with no member are kept as they are.  Only dimensions
+    in ``shared`` (default: all) can need it.
     """
     out = fact
     for dim in star.dimensions:
+        if shared is not None and dim.table not in shared:
+            continue
         table = dims[dim.table]
         canon = key_lookup(table, dim)
         mapping = table.alias("m").join(
@@ -190,6 +200,7 @@ def new_facts(
     dim_rows: Mapping[str, int] | None = None,
     period_col: str = FIRST_PERIOD,
     order_col: str = FIRST_ID,
+    shared: set[str] | None = None,
 ) -> DataFrame:
     """Observations whose ten keyed columns match no existing fact, with new ids.
 
@@ -198,7 +209,7 @@ def new_facts(
     date_rows = None if dim_rows is None else dim_rows.get(star.date_dimension)
     relevant = facts_on_dates(existing_fact, obs_keyed.select(star.date_column).distinct(),
                               dims[star.date_dimension], star, date_rows)
-    relevant = canonical_fact_keys(relevant, dims, star, dim_rows)
+    relevant = canonical_fact_keys(relevant, dims, star, dim_rows, shared)
     fresh = anti_join_null_safe(obs_keyed, relevant, star.keyed_columns)
     numbered = assign_keys(fresh, [order_col], star.fact_id, start, groups=[period_col])
     return numbered

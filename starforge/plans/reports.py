@@ -79,7 +79,7 @@ def load_date_reconciliation(staging: DataFrame, fact: DataFrame, dims: Mapping[
     """Per load date: staged rows, distinct observations, those already loaded, and new ones."""
     clean, _ = clean_staging(staging)
     staged = clean.groupBy(star.date_column).agg(F.count(F.lit(1)).alias("staged_rows"))
-    obs = first_seen_in_period(clean, star.natural_columns, F.lit(0), "id")
+    obs = first_seen_in_period(clean, star.natural_columns, None, "id")
     dates = obs.select(star.date_column).distinct()
     loaded = denormalize(facts_on_dates(fact, dates, dims[star.date_dimension], star), dims, star)
     hit = semi_join_null_safe(obs, loaded, star.natural_columns).groupBy(star.date_column).agg(

@@ -76,9 +76,16 @@ class WarehouseStore:
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def _read_segment(self, name: str, path: str) -> DataFrame:
+    def _read_segment(self, name: str, segment: str | dict) -> DataFrame:
+        """One folder of a table: a path, or a period-partitioned folder read up to a period."""
         schema = table_schema(name, self.star)
-        return conform(self.spark.read.schema(schema).parquet(path), schema)
+        if isinstance(segment, str):
+            return conform(self.spark.read.schema(schema).parquet(segment), schema)
+        df = self.spark.read.parquet(segment["path"])
+        column, upto = segment["column"], segment["upto"]
+        # A filter on the partition column: only the folders up to that period are read.
+        df = df.where(F.col(column) <= F.lit(upto).cast(df.schema[column].dataType))
+        return conform(df, schema)
 
     def read(self, version: dict | None = None) -> Warehouse:
         """The tables of ``version`` (default: the newest complete one)."""
@@ -94,17 +101,26 @@ class WarehouseStore:
         return Warehouse(tables, high, bool(version["checked"]))
 
     def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool) -> dict:
+        return self._commit_many([(manifest, label, high_keys)], checked)[0]
+
+    def _commit_many(self, entries: Sequence[tuple[dict, str, Mapping[str, int | None]]], checked: bool) -> list[dict]:
+        """Append log rows for complete versions, numbered after the newest one, in one write."""
         last = self.latest()
-        row = {
-            "version": 0 if last is None else last["version"] + 1,
-            "label": label,
-            "committed_at": datetime.now(),
-            "manifest": json.dumps(manifest, sort_keys=True),
-            "high_keys": json.dumps(dict(high_keys), sort_keys=True),
-            "checked": checked,
-        }
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return row
+        first = 0 if last is None else last["version"] + 1
+        now = datetime.now()
+        rows = [
+            {
+                "version": first + i,
+                "label": label,
+                "committed_at": now,
+                "manifest": json.dumps(manifest, sort_keys=True),
+                "high_keys": json.dumps(dict(keys), sort_keys=True),
+                "checked": checked,
+            }
+            for i, (manifest, label, keys) in enumerate(entries)
+        ]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return rows
 
     def _write(self, df: DataFrame, name: str, path: str, extra_partition: str | None = None) -> None:
         parts = [c for c in (extra_partition, self.partition_by.get(name)) if c]
@@ -167,8 +183,10 @@ class WarehouseStore:
         """Publish one version per period, each adding the rows of periods up to it.
 
         Each table's added rows are written once, partitioned by ``period_col``;
-        then a version per period is logged in order, listing the base folders
-        plus the period folders up to that period.
+        then a version per period is logged, in order and in one log write,
+        listing the base folders plus the period folders up to that period.
+        A stop before the log write publishes none of them; a rerun computes the
+        same rows again.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         schemas = {name: table_schema(name, self.star) for name in append}
@@ -182,12 +200,18 @@ class WarehouseStore:
             present[name] = {r[0] for r in written.collect()}
         manifest = {} if base is None else {k: list(v) for k, v in json.loads(base["manifest"]).items()}
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")
-        rows = []
+        entries = []
+        started = {name: False for name in append}
         for i, p in enumerate(periods):
+            version = {k: list(v) for k, v in manifest.items()}
             for name in append:
-                if str(p) in present[name]:
-                    manifest.setdefault(name, []).append(f"{folder}/{name}/{period_col}={p}")
+                # Periods ascend, so once a table has rows for a period it has rows up to every later one.
+                started[name] = started[name] or str(p) in present[name]
+                if started[name]:
+                    segment = {"path": f"{folder}/{name}", "column": period_col, "upto": str(p)}
+                    version[name] = [*version.get(name, []), segment]
             if high_keys_by_period is not None:
                 keys.update(high_keys_by_period[i])
-            rows.append(self._commit(manifest, f"{label}:{p}", keys, checked))
-        return rows
+            entries.append((version, f"{label}:{p}", dict(keys)))
+        # All periods' data is written; their versions become visible together, in order.
+        return self._commit_many(entries, checked)
