@@ -21,17 +21,17 @@ from starforge.schema import MEASURES, NATURAL_COLUMNS, STAGING_COLUMNS
 from starforge.sources.tables import read_staging
 
 # SQL building blocks shared by the reference queries below (DuckDB dialect).
-CLEAN_MEASURE_SQL = (
+CLEAN_MEASURE_TEMPLATE = (
     "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
     "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(18,6)) END"
 )
 
 
 def clean_measure_sql(c: str) -> str:
-    return CLEAN_MEASURE_SQL.format(c=c)
+    return CLEAN_MEASURE_TEMPLATE.format(c=c)
 
 
-STAGING_COLS_SQL = ", ".join(STAGING_COLUMNS)
+STAGING_COLUMN_LIST = ", ".join(STAGING_COLUMNS)
 
 MAX_LOAD_TIME_SQL = "SELECT max(loaddatetime) AS max_loaddatetime FROM scrapcomp"
 
@@ -42,7 +42,7 @@ def max_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_LOAD_ROWS_SQL = f"""
-SELECT {STAGING_COLS_SQL} FROM scrapcomp
+SELECT {STAGING_COLUMN_LIST} FROM scrapcomp
 WHERE CAST(loaddatetime AS DATE) = (SELECT max(CAST(loaddatetime AS DATE)) FROM scrapcomp)
 """
 
@@ -66,7 +66,7 @@ def join_latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_INCOMPLETE_ROWS_SQL = f"""
-SELECT {STAGING_COLS_SQL} FROM scrapcomp WHERE marketname IS NOT NULL AND loaddatetime IS NOT NULL
+SELECT {STAGING_COLUMN_LIST} FROM scrapcomp WHERE marketname IS NOT NULL AND loaddatetime IS NOT NULL
 """
 
 
@@ -76,7 +76,7 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGING_REJECTS_SQL = f"""
-SELECT {STAGING_COLS_SQL}, 'no load date' AS reason FROM scrapcomp WHERE loaddatetime IS NULL
+SELECT {STAGING_COLUMN_LIST}, 'no load date' AS reason FROM scrapcomp WHERE loaddatetime IS NULL
 """
 
 

@@ -1,8 +1,8 @@
 """CSV hand-off files for other tools.
 
 Writing uses options that make the round trip exact: NULL is an empty field
-and an empty string a quoted empty field, quotes are doubled, white space at
-either end is kept, and timestamps keep microseconds.  Values may hold line
+and an empty string a quoted empty field (kept apart on read), quotes are
+doubled, white space at either end is kept, and timestamps keep microseconds.  Values may hold line
 breaks, so readers use multi-line parsing.
 
 A hand-off folder is replaced without ever showing a half-written copy: each
@@ -32,7 +32,11 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read, Spark turns both an empty field and a quoted empty field into NULL
+# unless told apart: quoted empties are read as this marker (a lone NUL
+# character, which scraped text never is) and turned back into "".
+EMPTY_MARK = "\u0000"
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARK}
 _LOG_SCHEMA = T.StructType(
     [T.StructField("written_at", T.TimestampNTZType()), T.StructField("folder", T.StringType())]
 )
@@ -75,4 +79,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, drop_index: b
     if drop_index:
         fields = [T.StructField("__index", T.StringType()), *fields]
     df = spark.read.options(**READ_OPTIONS).schema(T.StructType(fields)).csv(current_folder(spark, path))
+    df = df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in fields
+        ]
+    )
     return df.drop("__index") if drop_index else df
