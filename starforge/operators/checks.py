@@ -58,23 +58,34 @@ def check_not_null(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
     return _union(frames)
 
 
+def _fact_key_pairs(fact: DataFrame, star: StarSchema) -> DataFrame:
+    """(id, column_name, key_value) for every non-NULL fact key: one pass over the fact."""
+    keys = [d.fact_key for d in star.dimensions]
+    stack = F.stack(F.lit(len(keys)), *[x for k in keys for x in (F.lit(k), F.col(k).cast("long"))])
+    pairs = fact.select(F.col(star.fact_id).alias("id"), stack.alias("column_name", "key_value"))
+    return pairs.where(F.col("key_value").isNotNull())
+
+
+def _dimension_key_pairs(dims: Mapping[str, DataFrame], star: StarSchema) -> DataFrame:
+    """(column_name, key_value) for every dimension member, named after the fact column."""
+    return _union([
+        dims[d.table].select(F.lit(d.fact_key).alias("column_name"), F.col(d.key).cast("long").alias("key_value"))
+        for d in star.dimensions
+    ])
+
+
 def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
                        dim_rows: Mapping[str, int] | None = None) -> DataFrame:
-    """(id, column_name, key_value) for each non-NULL fact key with no dimension row."""
-    frames = []
-    for dim in star.dimensions:
-        keys = dims[dim.table].select(F.col(dim.key).alias("__k")).distinct()
-        rows = None if dim_rows is None else dim_rows.get(dim.table)
-        keys = bounded_broadcast(keys, known_rows=rows)
-        bad = fact.where(F.col(dim.fact_key).isNotNull()).join(keys, fact[dim.fact_key] == keys["__k"], "left_anti")
-        frames.append(
-            bad.select(
-                F.col(star.fact_id).alias("id"),
-                F.lit(dim.fact_key).alias("column_name"),
-                F.col(dim.fact_key).cast("long").alias("key_value"),
-            )
-        )
-    return _union(frames)
+    """(id, column_name, key_value) for each non-NULL fact key with no dimension row.
+
+    All keys are checked by one anti-join of the stacked fact keys against the
+    stacked dimension keys, broadcast when their total row count is bounded.
+    """
+    members = _dimension_key_pairs(dims, star)
+    total = None if dim_rows is None else sum(dim_rows.get(d.table, 0) for d in star.dimensions)
+    members = bounded_broadcast(members, known_rows=total)
+    bad = _fact_key_pairs(fact, star).join(members, ["column_name", "key_value"], "left_anti")
+    return bad.select("id", "column_name", "key_value")
 
 
 def warehouse_key_tables(tables: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
@@ -94,19 +105,23 @@ def integrity_report(tables: Mapping[str, DataFrame], star: StarSchema = MARKET_
     """All violations as (kind, table_name, column_name, value, n); empty means publishable.
 
     ``fact`` may restrict the fact-side checks to some fact rows (the rows a
-    refresh adds to an already checked version).
+    refresh adds to an already checked version).  Keys of all six tables are
+    counted in one aggregation, and all foreign keys checked by one anti-join.
     """
     fact = tables[star.fact] if fact is None else fact
     key_tables = warehouse_key_tables(tables, star)
     key_tables[star.fact] = (fact, star.fact_id)
-    pk = _union(
-        [
-            check_primary_key(df, key, name).select(
-                F.lit("pk").alias("kind"), "table_name", F.lit(key).alias("column_name"),
-                F.col("key_value").cast("string").alias("value"), "n",
-            )
-            for name, (df, key) in key_tables.items()
-        ]
+    keys = _union([
+        df.select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
+                  F.col(key).cast("long").alias("key_value"))
+        for name, (df, key) in key_tables.items()
+    ])
+    pk = (
+        keys.groupBy("table_name", "column_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("key_value").isNull() | (F.col("n") > 1))
+        .select(F.lit("pk").alias("kind"), "table_name", "column_name",
+                F.col("key_value").cast("string").alias("value"), "n")
     )
     nn = check_not_null(warehouse_not_null_tables(tables, star)).where(F.col("n") > 0).select(
         F.lit("not_null").alias("kind"), "table_name", "column_name", F.lit(None).cast("string").alias("value"), "n"

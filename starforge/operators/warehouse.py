@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import calendar_attributes
@@ -190,6 +190,23 @@ def facts_on_dates(fact: DataFrame, dates: DataFrame, date_table: DataFrame, sta
     return fact.join(keys, fact[date_dim.fact_key] == keys["__date_key"], "left_semi")
 
 
+def unseen_observations(
+    obs_keyed: DataFrame,
+    existing_fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    star: StarSchema = MARKET_WATCH,
+    *,
+    dim_rows: Mapping[str, int] | None = None,
+    shared: set[str] | None = None,
+) -> DataFrame:
+    """Keyed observations whose ten keyed columns match no existing fact (NULL equal to NULL)."""
+    date_rows = None if dim_rows is None else dim_rows.get(star.date_dimension)
+    relevant = facts_on_dates(existing_fact, obs_keyed.select(star.date_column).distinct(),
+                              dims[star.date_dimension], star, date_rows)
+    relevant = canonical_fact_keys(relevant, dims, star, dim_rows, shared)
+    return anti_join_null_safe(obs_keyed, relevant, star.keyed_columns)
+
+
 def new_facts(
     obs_keyed: DataFrame,
     existing_fact: DataFrame,
@@ -201,18 +218,14 @@ def new_facts(
     period_col: str = FIRST_PERIOD,
     order_col: str = FIRST_ID,
     shared: set[str] | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Observations whose ten keyed columns match no existing fact, with new ids.
 
     Ids continue from ``start`` in the order of (period, smallest staging id).
     """
-    date_rows = None if dim_rows is None else dim_rows.get(star.date_dimension)
-    relevant = facts_on_dates(existing_fact, obs_keyed.select(star.date_column).distinct(),
-                              dims[star.date_dimension], star, date_rows)
-    relevant = canonical_fact_keys(relevant, dims, star, dim_rows, shared)
-    fresh = anti_join_null_safe(obs_keyed, relevant, star.keyed_columns)
-    numbered = assign_keys(fresh, [order_col], star.fact_id, start, groups=[period_col])
-    return numbered
+    fresh = unseen_observations(obs_keyed, existing_fact, dims, star, dim_rows=dim_rows, shared=shared)
+    return assign_keys(fresh, [order_col], star.fact_id, start, groups=[period_col], known_rows=known_rows)
 
 
 def denormalize(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
@@ -229,3 +242,99 @@ def denormalize(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema
         d = bounded_broadcast(d, known_rows=rows)
         out = out.join(d, out[dim.fact_key] == d["__k"], "left").drop("__k")
     return out.select(*keep, *star.natural_columns)
+
+
+@dataclass
+class DimensionMerge:
+    """All dimensions merged in one pass: the merged tables, added members and counts."""
+
+    merged: dict[str, DataFrame]
+    added: dict[str, DataFrame]
+    rows: dict[str, int]
+    high: dict[str, int | None]
+    shared: set[str]
+
+
+def existing_stats(previous: Warehouse, star: StarSchema = MARKET_WATCH) -> dict[str, dict]:
+    """Row count, largest key and whether a natural value repeats, per dimension, in one job."""
+    parts = [
+        previous[d.table].agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(d.key).cast("long").alias("k"),
+            F.count_distinct(F.struct(*d.natural)).alias("v"),
+        ).select(F.lit(d.table).alias("t"), "n", "k", "v")
+        for d in star.dimensions
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: r.asDict() for r in union.collect()}
+
+
+def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MARKET_WATCH, *,
+                     single_period: bool = False, rows_per_task: int = 1_000_000) -> DimensionMerge:
+    """Grow every dimension of ``previous`` with the values of ``obs`` in one pass.
+
+    One grouping-sets aggregation finds the first (period, staging id) of each
+    value of every dimension; each dimension's unseen values are found by a
+    broadcast anti-join with its (size-checked) members; one window partitioned
+    by dimension numbers them all, each from its own largest key + 1.  ``obs``
+    holds the natural columns, ``first_period`` and ``first_id``.
+    """
+    dims = list(star.dimensions)
+    stats = existing_stats(previous, star)
+    natural = list(dict.fromkeys(c for d in dims for c in d.natural))
+    if single_period:
+        values = obs.groupingSets([list(d.natural) for d in dims], *natural).agg(
+            F.grouping_id().alias("__g"), F.min(FIRST_PERIOD).alias("__p"), F.min(FIRST_ID).alias("__o")
+        )
+    else:
+        level = obs.groupingSets([[*d.natural, FIRST_PERIOD] for d in dims], *natural, FIRST_PERIOD).agg(
+            F.grouping_id().alias("__g"), F.min(FIRST_ID).alias("__o")
+        )
+        values = level.groupBy(*natural, "__g").agg(
+            F.min(FIRST_PERIOD).alias("__p"), F.min_by("__o", FIRST_PERIOD).alias("__o")
+        )
+    # grouping_id sets a bit for every grouping column left out of a set.
+    cols = [*natural] if single_period else [*natural, FIRST_PERIOD]
+    gid = {d.table: sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in d.natural
+                        and c != FIRST_PERIOD) for d in dims}
+    new_parts = []
+    for i, d in enumerate(dims):
+        mine = values.where(F.col("__g") == gid[d.table])
+        members = bounded_broadcast(previous[d.table].select(*d.natural), known_rows=stats[d.table]["n"])
+        fresh = anti_join_null_safe(mine, members, d.natural)
+        new_parts.append(fresh.select(F.lit(i).alias("__d"), *natural, "__p", "__o"))
+    new = new_parts[0]
+    for p in new_parts[1:]:
+        new = new.unionByName(p)
+    # Checkpointed: later plans read the (small) new members, not the plan that found them.
+    new = new.checkpoint()
+    counts = {r["__d"]: r["n"] for r in new.groupBy("__d").agg(F.count(F.lit(1)).alias("n")).collect()}
+    merged, added, rows, high, shared = {}, {}, {}, {}, set()
+    starts = {d.table: previous.high_keys.get(d.table, stats[d.table]["k"]) for d in dims}
+    if all(counts.get(i, 0) <= rows_per_task for i in range(len(dims))):
+        # Counts above bound each dimension's numbering window to one task.
+        w = Window.partitionBy("__d").orderBy("__p", "__o")
+        numbered = new.withColumn("__r", F.row_number().over(w) - 1)
+    else:
+        numbered = None
+    for i, d in enumerate(dims):
+        start = 0 if starts[d.table] is None else int(starts[d.table]) + 1
+        if numbered is not None:
+            keyed = numbered.where(F.col("__d") == i).withColumn(d.key, F.lit(start).cast("long") + F.col("__r"))
+        else:
+            keyed = assign_keys(new.where(F.col("__d") == i), ["__o"], d.key, start, groups=["__p"],
+                                known_rows=counts.get(i, 0))
+        keyed = keyed.withColumnRenamed("__p", FIRST_PERIOD)
+        attrs = date_attributes(d, star)
+        if attrs is not None:
+            keyed = attrs(keyed)
+        added[d.table] = keyed.select(*[F.col(f.name).cast(f.dataType) for f in d.schema.fields], FIRST_PERIOD)
+        merged[d.table] = conform(previous[d.table], d.schema).unionByName(conform(added[d.table], d.schema))
+        n_new = counts.get(i, 0)
+        rows[d.table] = stats[d.table]["n"] + n_new
+        high[d.table] = start + n_new - 1 if n_new else starts[d.table]
+        if stats[d.table]["v"] < stats[d.table]["n"]:
+            shared.add(d.table)
+    return DimensionMerge(merged, added, rows, high, shared)
