@@ -178,10 +178,12 @@ def code_lookup_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes held by several members are found on the (small) dimension first, so
     no row is multiplied to count matches.
     """
-    s = read_staging(spark, data_dir).select("id", "stockcode").distinct()
     dim = read_table(spark, data_dir, COMPANY.table, COMPANY.schema)
     shared = dim.groupBy("stockcode").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return lookup_keys(s, shared, ["stockcode"], "n", how="inner").select("id", "stockcode", "n")
+    # Matching first keeps only affected rows for the de-duplication shuffle.
+    s = read_staging(spark, data_dir).select("id", "stockcode")
+    hits = lookup_keys(s, shared, ["stockcode"], "n", how="inner")
+    return hits.select("id", "stockcode", "n").distinct()
 
 
 LOOKUP_ALL_KEYS_SQL = """

@@ -174,18 +174,26 @@ def canonical_fact_keys(fact: DataFrame, dims: Mapping[str, DataFrame], star: St
     return out
 
 
+# Most date keys a batch may list for partition pruning; more fall back to a join.
+MAX_PRUNING_KEYS = 10_000
+
+
 def facts_on_dates(fact: DataFrame, dates: DataFrame, date_table: DataFrame, star: StarSchema = MARKET_WATCH,
                    date_rows: int | None = None) -> DataFrame:
     """Facts whose date key belongs to one of ``dates`` (a column named as the date).
 
     Only those facts can equal an observation of the batch, so the anti-join
-    never reads the fact's other days.  Partition pruning applies when the fact
-    is stored partitioned by its date key.
+    never reads the fact's other days.  A batch spans a bounded number of
+    days, so its date keys are listed in the filter, which prunes the fact's
+    date-key partitions; beyond ``MAX_PRUNING_KEYS`` keys a semi-join is used.
     """
     date_dim = star.dimension(star.date_dimension)
     keys = date_table.join(dates, star.date_column, "left_semi").select(
         F.col(date_dim.key).alias("__date_key")
-    )
+    ).distinct()
+    listed = [r[0] for r in keys.limit(MAX_PRUNING_KEYS + 1).collect()]
+    if len(listed) <= MAX_PRUNING_KEYS:
+        return fact.where(F.col(date_dim.fact_key).isin(listed))
     keys = bounded_broadcast(keys, known_rows=date_rows)
     return fact.join(keys, fact[date_dim.fact_key] == keys["__date_key"], "left_semi")
 

@@ -57,10 +57,12 @@ def renamed_companies(companies: DataFrame) -> DataFrame:
 def measure_parse_failures(staging: DataFrame, measures=MEASURES) -> DataFrame:
     """(id, column_name, text) for measure texts that are neither a plain number nor a dash."""
     stack = F.stack(F.lit(len(measures)), *[x for m in measures for x in (F.lit(m), F.col(m))])
-    texts = staging.select("id", stack.alias("column_name", "text")).distinct()
-    return texts.where(
+    texts = staging.select("id", stack.alias("column_name", "text"))
+    failing = texts.where(
         F.col("text").isNotNull() & ~is_plain_decimal("text") & (trim_space("text") != F.lit("-"))
     )
+    # Rows sharing an id are copies: de-duplicate only the (few) failing texts.
+    return failing.distinct()
 
 
 def late_staging_rows(staging: DataFrame) -> DataFrame:

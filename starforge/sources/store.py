@@ -215,3 +215,17 @@ class WarehouseStore:
             entries.append((version, f"{label}:{p}", dict(keys)))
         # All periods' data is written; their versions become visible together, in order.
         return self._commit_many(entries, checked)
+
+    def compact(self, tables: Sequence[str] | None = None, label: str = "compact") -> dict:
+        """Publish the newest version again with each table rewritten as one folder.
+
+        Refreshes add a folder of new facts per version; compacting bounds the
+        number of folders readers list.  The data does not change.
+        """
+        base = self.latest()
+        if base is None:
+            raise LookupError(f"no complete version in {self.root}")
+        current = self.read(base)
+        names = list(tables) if tables is not None else list(self.star.tables)
+        return self.publish({t: current[t] for t in names}, base=base, label=label,
+                            high_keys=current.high_keys, checked=bool(base["checked"]))
