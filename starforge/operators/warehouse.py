@@ -69,7 +69,10 @@ class Warehouse:
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast ``df`` to ``schema``'s columns in order."""
+    """Select and cast ``df`` to ``schema``'s columns in order (``df`` itself when it already fits)."""
+    current = [(f.name, f.dataType) for f in df.schema.fields]
+    if current == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -264,19 +267,31 @@ class DimensionMerge:
 
 
 def existing_stats(previous: Warehouse, star: StarSchema = MARKET_WATCH) -> dict[str, dict]:
-    """Row count, largest key and whether a natural value repeats, per dimension, in one job."""
+    """Row count, largest key and distinct natural values per dimension.
+
+    One aggregation over the union of all dimensions, each value written as
+    JSON with its NULLs, so a value repeated across members shows as fewer
+    distinct values than rows.
+    """
     parts = [
-        previous[d.table].agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(d.key).cast("long").alias("k"),
-            F.count_distinct(F.struct(*d.natural)).alias("v"),
-        ).select(F.lit(d.table).alias("t"), "n", "k", "v")
+        previous[d.table].select(
+            F.lit(d.table).alias("t"),
+            F.to_json(F.struct(*d.natural), {"ignoreNullFields": "false"}).alias("v"),
+            F.col(d.key).cast("long").alias("k"),
+        )
         for d in star.dimensions
     ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return {r["t"]: r.asDict() for r in union.collect()}
+    rows = union.groupBy("t").agg(
+        F.count(F.lit(1)).alias("n"), F.max("k").alias("k"), F.count_distinct("v").alias("v")
+    ).collect()
+    out = {r["t"]: r.asDict() for r in rows}
+    # A dimension with no rows has no group.
+    for d in star.dimensions:
+        out.setdefault(d.table, {"t": d.table, "n": 0, "k": None, "v": 0})
+    return out
 
 
 def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MARKET_WATCH, *,
@@ -324,7 +339,8 @@ def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MAR
     if all(counts.get(i, 0) <= rows_per_task for i in range(len(dims))):
         # Counts above bound each dimension's numbering window to one task.
         w = Window.partitionBy("__d").orderBy("__p", "__o")
-        numbered = new.withColumn("__r", F.row_number().over(w) - 1)
+        # Numbered once for all dimensions, which each read their own part.
+        numbered = new.withColumn("__r", F.row_number().over(w) - 1).persist()
     else:
         numbered = None
     for i, d in enumerate(dims):
