@@ -104,3 +104,41 @@ def load_date_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date: staged rows, distinct observations, already loaded, new facts."""
     wh = read_warehouse(spark, data_dir)
     return reports.load_date_reconciliation(read_staging(spark, data_dir), wh[MARKET_WATCH.fact], wh.tables)
+
+
+SECTOR_DAILY_SUMMARY_SQL = f"""
+WITH mw AS (
+  SELECT fm.company_key, ds.sector, fm.lastprice, dd.loaddate
+  FROM fact_marketwatch fm
+  LEFT JOIN dim_sector ds ON ds.sector_key = fm.sector_key
+  LEFT JOIN dim_date dd ON dd.date_key = fm.loaddate_key
+)
+SELECT loaddate, sector, count(*) AS observations, count(DISTINCT company_key) AS companies,
+       min(lastprice) AS min_lastprice, max(lastprice) AS max_lastprice
+FROM mw GROUP BY loaddate, sector
+"""
+
+
+def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date and sector: observations, companies and the range of last prices."""
+    wh = read_warehouse(spark, data_dir)
+    return reports.sector_daily_summary(wh[MARKET_WATCH.fact], wh.tables)
+
+
+COMPANY_RENAME_TIMELINE_SQL = """
+WITH shared AS (SELECT stockcode FROM dim_bursacomp GROUP BY stockcode HAVING count(*) > 1),
+spans AS (
+  SELECT f.company_key, min(d.loaddate) AS first_loaddate, max(d.loaddate) AS last_loaddate
+  FROM fact_marketwatch f JOIN dim_date d ON d.date_key = f.loaddate_key GROUP BY f.company_key
+)
+SELECT c.stockcode, c.company_key, c.companyfullname, c.stockshortname, s.first_loaddate, s.last_loaddate
+FROM dim_bursacomp c
+LEFT JOIN spans s ON s.company_key = c.company_key
+WHERE EXISTS (SELECT 1 FROM shared x WHERE x.stockcode IS NOT DISTINCT FROM c.stockcode)
+"""
+
+
+def company_rename_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of stock codes held more than once, with the dates each was observed."""
+    wh = read_warehouse(spark, data_dir)
+    return reports.company_rename_timeline(wh[MARKET_WATCH.fact], wh.tables)

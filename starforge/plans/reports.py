@@ -105,9 +105,47 @@ def load_date_reconciliation(staging: DataFrame, fact: DataFrame, dims: Mapping[
 __all__ = [
     "DATE",
     "company_price_history",
+    "company_rename_timeline",
+    "sector_daily_summary",
     "late_staging_rows",
     "load_date_reconciliation",
     "market_watch_latest_day",
     "measure_parse_failures",
     "renamed_companies",
 ]
+
+
+def sector_daily_summary(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
+                         ) -> DataFrame:
+    """Per load date and sector: observations, distinct companies, lowest and highest last price.
+
+    The dimensions are joined by key (broadcast after a size check) and the
+    grouping is partially aggregated before its shuffle.
+    """
+    rows = denormalize(fact, dims, star, keep=(COMPANY.fact_key,))
+    return rows.groupBy(star.date_column, "sector").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct(COMPANY.fact_key).alias("companies"),
+        F.min("lastprice").alias("min_lastprice"),
+        F.max("lastprice").alias("max_lastprice"),
+    )
+
+
+def company_rename_timeline(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
+                            ) -> DataFrame:
+    """For stock codes held by several company members: each member's first and last load date."""
+    companies = dims[COMPANY.table]
+    shared = companies.groupBy("stockcode").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = semi_join_null_safe(companies, shared, ["stockcode"])
+    date_dim = star.dimension(star.date_dimension)
+    dated = fact.select(COMPANY.fact_key, date_dim.fact_key).join(
+        bounded_broadcast(dims[star.date_dimension].select(
+            F.col(date_dim.key).alias(date_dim.fact_key), star.date_column)),
+        date_dim.fact_key,
+    )
+    spans = dated.groupBy(COMPANY.fact_key).agg(
+        F.min(star.date_column).alias("first_loaddate"), F.max(star.date_column).alias("last_loaddate")
+    )
+    return members.join(spans, COMPANY.key, "left").select(
+        "stockcode", COMPANY.key, "companyfullname", "stockshortname", "first_loaddate", "last_loaddate"
+    )
