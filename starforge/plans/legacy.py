@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import calendar_attributes
 from starforge.operators.joins import lookup_keys
-from starforge.operators.keys import assign_keys
+from starforge.operators.keys import assign_keys, first_seen_in_period
 from starforge.operators.staging import clean_staging, join_latest_date
 from starforge.operators.warehouse import Warehouse, conform, denormalize
 from starforge.schema import COMPANY, MARKET_WATCH, StarSchema
@@ -27,11 +27,8 @@ _SRC, _SEQ = "__src", "__seq"
 
 
 def _first_occurrence(values: DataFrame, cols) -> DataFrame:
-    """DISTINCT over ``cols`` keeping the first (source, sequence) position."""
-    first = F.min(F.struct(F.col(_SRC).alias("s"), F.col(_SEQ).alias("q")))
-    return values.groupBy(*cols).agg(first.alias("__f")).select(
-        *cols, F.col("__f.s").alias(_SRC), F.col("__f.q").alias(_SEQ)
-    )
+    """DISTINCT over ``cols`` keeping the first (source, sequence) position (hash aggregations)."""
+    return first_seen_in_period(values, cols, F.col(_SRC), _SEQ, period_alias=_SRC, alias=_SEQ)
 
 
 def legacy_refresh(staging: DataFrame, previous: Warehouse, star: StarSchema = MARKET_WATCH) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.joins import anti_join_null_safe
+from starforge.operators.joins import anti_join_null_safe, bounded_broadcast
 from starforge.operators.warehouse import conform
 from starforge.schema import STAGING_COLUMNS, STAGING_SCHEMA
 from starforge.functions.dates import load_date
@@ -48,8 +48,8 @@ def append_new_staging(df: DataFrame, path: str) -> DataFrame:
     stored = read_staging_store(spark, path)
     batch = conform(df, STAGING_SCHEMA)
     if stored is not None:
-        dates = batch.select(load_date("loaddatetime").alias(PARTITION)).distinct()
-        stored = stored.join(F.broadcast(dates), PARTITION, "left_semi")
+        dates = bounded_broadcast(batch.select(load_date("loaddatetime").alias(PARTITION)).distinct())
+        stored = stored.join(dates, PARTITION, "left_semi")
         content = [c for c in STAGING_COLUMNS if c != "id"]
         batch = anti_join_null_safe(batch, stored, content)
     batch = batch.checkpoint()
