@@ -264,6 +264,7 @@ class DimensionMerge:
     rows: dict[str, int]
     high: dict[str, int | None]
     shared: set[str]
+    new_counts: dict[str, int] = field(default_factory=dict)
 
 
 def existing_stats(previous: Warehouse, star: StarSchema = MARKET_WATCH) -> dict[str, dict]:
@@ -361,4 +362,5 @@ def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MAR
         high[d.table] = start + n_new - 1 if n_new else starts[d.table]
         if stats[d.table]["v"] < stats[d.table]["n"]:
             shared.add(d.table)
-    return DimensionMerge(merged, added, rows, high, shared)
+    new_counts = {d.table: counts.get(i, 0) for i, d in enumerate(dims)}
+    return DimensionMerge(merged, added, rows, high, shared, new_counts)
