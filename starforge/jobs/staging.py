@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import calendar_attributes as add_calendar
 from starforge.functions.dates import load_date
 from starforge.functions.measures import clean_measure
-from starforge.operators.keys import distinct_keep_first
 from starforge.operators.staging import (
     clean_staging,
     drop_incomplete,
@@ -138,6 +137,3 @@ def distinct_staging_observations(spark: SparkSession, data_dir: str) -> DataFra
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
 
-
-def first_ids(spark: SparkSession, data_dir: str, cols) -> DataFrame:
-    return distinct_keep_first(read_staging(spark, data_dir), cols, "id")

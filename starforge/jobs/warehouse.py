@@ -15,7 +15,7 @@ from starforge.operators.checks import (
 )
 from starforge.operators.joins import lookup_keys
 from starforge.operators.keys import assign_keys, distinct_keep_first, union_by_name
-from starforge.operators.staging import clean_staging, with_load_date
+from starforge.operators.staging import project_rename, with_load_date
 from starforge.operators.warehouse import (
     FIRST_ID,
     FIRST_PERIOD,
@@ -289,7 +289,7 @@ RENAME_DATE_KEY_SQL = "SELECT date_key AS loaddate_key, loaddate FROM dim_date"
 def rename_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension in the fact's naming: (loaddate_key, loaddate)."""
     d = read_table(spark, data_dir, DATE.table, DATE.schema)
-    return d.select(F.col("date_key").alias("loaddate_key"), "loaddate")
+    return project_rename(d, {"date_key": "loaddate_key", "loaddate": "loaddate"})
 
 
 DENORMALIZED_MARKET_WATCH_SQL = """

@@ -168,20 +168,3 @@ def next_key(df: DataFrame, key_col: str) -> int:
     top = df.agg(F.max(key_col)).first()[0]
     return 0 if top is None else int(top) + 1
 
-
-def count_many(frames: Sequence[DataFrame], limit: int | None = None) -> list[int]:
-    """Row counts of several DataFrames in one job whose branches run side by side.
-
-    With ``limit``, a count stops mattering above ``limit`` (it is capped there).
-    """
-    if not frames:
-        return []
-    parts = []
-    for i, df in enumerate(frames):
-        src = df if limit is None else df.limit(limit + 1)
-        parts.append(src.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    got = {r["i"]: r["n"] for r in union.collect()}
-    return [got[i] for i in range(len(frames))]

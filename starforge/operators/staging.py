@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ from starforge.schema import MEASURES
 REJECT_NO_DATE = "no load date"
 
 
+def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
+    """Select columns in the given order under new names (old name -> new name); others are dropped."""
+    pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
+    return df.select(*[F.col(old).alias(new) for old, new in pairs])
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where none of ``cols`` is NULL; empty strings and spaces are values."""
     return df.dropna(how="any", subset=list(cols))

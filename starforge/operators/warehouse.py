@@ -239,6 +239,26 @@ def new_facts(
     return assign_keys(fresh, [order_col], star.fact_id, start, groups=[period_col], known_rows=known_rows)
 
 
+def merge_fact(
+    existing_fact: DataFrame,
+    obs_keyed: DataFrame,
+    dims: Mapping[str, DataFrame],
+    star: StarSchema = MARKET_WATCH,
+    *,
+    start: int | None = None,
+    dim_rows: Mapping[str, int] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(merged fact, added facts): every existing fact unchanged plus the unseen observations.
+
+    ``obs_keyed`` are distinct observations with their keys (``resolve_keys``),
+    ``first_period`` and ``first_id``; new ids continue from ``start``
+    (default: largest existing id + 1).
+    """
+    start = next_key(existing_fact, star.fact_id) if start is None else start
+    added = conform(new_facts(obs_keyed, existing_fact, dims, start, star, dim_rows=dim_rows), star.fact_schema)
+    return conform(existing_fact, star.fact_schema).unionByName(added), added
+
+
 def denormalize(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
                 keep: tuple[str, ...] = (), dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """Join the fact to its dimensions by key and return the natural columns.

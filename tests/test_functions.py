@@ -78,3 +78,12 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("2.5",)], "t string").select(clean_measure("t"), flag_from_url(F.col("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_project_rename_selects_in_order(spark):
+    from starforge.operators.staging import project_rename
+
+    df = spark.createDataFrame([(1, "2024-01-02", "x")], "date_key long, loaddate string, other string")
+    out = project_rename(df, {"date_key": "loaddate_key", "loaddate": "loaddate"})
+    assert out.columns == ["loaddate_key", "loaddate"]
+    assert tuple(out.first()) == (1, "2024-01-02")
