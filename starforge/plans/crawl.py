@@ -3,16 +3,16 @@
 Pages are selected and parsed, rows are split into accepted and rejected, and
 accepted rows get serial staging ids continuing after the largest stored id in
 the order (fetch time, page id, row position).  Ids are reproducible: a retry
-over the same inputs computes the same ids.  Numbering is two-level so that
-no single task sees more than one page's rows: pages get the running count of
-accepted rows before them, and rows add their rank within the page.
+over the same inputs computes the same ids.  Numbering never gathers a page's
+rows in one task: pages get a base position from a running total of page
+sizes, and rows are numbered over their global position in parallel buckets.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.extract import (
@@ -21,6 +21,7 @@ from starforge.operators.extract import (
     listing_table_rows,
     select_listing_pages,
 )
+from starforge.operators.joins import bounded_broadcast
 from starforge.operators.keys import assign_keys
 from starforge.schema import STAGING_COLUMNS
 from starforge.session import checkpoint_root
@@ -34,23 +35,28 @@ def extract_listing(pages: DataFrame) -> DataFrame:
     """Fields and reject reason of every company row of the selected listing pages."""
     selected = select_listing_pages(pages)
     rows = listing_table_rows(selected)
-    meta = selected.select("page_id", "fetched_at", "listing_key")
+    # Page-level metadata, broadcast after a size check so a large page's rows never shuffle.
+    meta = bounded_broadcast(selected.select("page_id", "fetched_at", "listing_key"))
     return listing_fields(rows).join(meta, "page_id")
 
 
 def stamp_rows(accepted: DataFrame, start: int) -> DataFrame:
     """Add ``id`` from ``start`` in (fetched_at, page_id, row_pos) order, and ``loaddatetime``.
 
-    ``accepted`` rows must all have a fetch time.
+    ``accepted`` rows must all have a fetch time.  Each page gets a base: the
+    running total of the sizes of the pages before it.  ``base + row_pos`` is
+    then a number that orders rows exactly like (fetched_at, page_id, row_pos),
+    and ids are assigned over it in quantile buckets, so even a page holding
+    a large share of all rows is numbered by many tasks.
     """
-    per_page = accepted.groupBy("page_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-    firsts = assign_keys(per_page, ["fetched_at", "page_id"], "page_start", start, weight="n")
-    in_page = Window.partitionBy("page_id").orderBy("row_pos")
+    per_page = accepted.groupBy("page_id", "fetched_at").agg((F.max("row_pos") + 1).cast("long").alias("size"))
+    bases = assign_keys(per_page, ["fetched_at", "page_id"], "page_base", 0, weight="size")
+    bases = bounded_broadcast(bases.select("page_id", "page_base"))
+    positioned = accepted.join(bases, "page_id").withColumn("__position", F.col("page_base") + F.col("row_pos"))
     return (
-        accepted.join(firsts.select("page_id", "page_start"), "page_id")
-        .withColumn("id", (F.col("page_start") + F.row_number().over(in_page) - 1).cast("long"))
+        assign_keys(positioned, ["__position"], "id", start)
         .withColumn("loaddatetime", F.col("fetched_at"))
-        .drop("page_start")
+        .drop("page_base", "__position")
     )
 
 

@@ -69,3 +69,18 @@ def test_first_seen_uses_hash_aggregation(spark):
     df = spark.createDataFrame([("a", 1, 2)], "v string, p int, id long")
     plan = first_seen_in_period(df, ["v"], F.col("p"))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_stamping_matches_global_order_even_with_one_huge_page(spark):
+    import datetime as dt
+
+    from starforge.plans.crawl import stamp_rows
+
+    t = dt.datetime(2024, 4, 1, 12, 0)
+    rows = [(1, t, pos) for pos in range(0, 3000) if pos % 7]  # one large page with gaps (rejected rows)
+    rows += [(2, t - dt.timedelta(minutes=1), pos) for pos in range(5)]
+    rows += [(3, t, pos) for pos in range(1, 4)]
+    df = spark.createDataFrame(rows, "page_id long, fetched_at timestamp_ntz, row_pos int").repartition(5)
+    got = {(r.page_id, r.row_pos): r.id for r in stamp_rows(df, 100).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0], r[2]))
+    assert got == {(p, pos): 100 + i for i, (p, _, pos) in enumerate(ordered)}
