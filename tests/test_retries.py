@@ -64,3 +64,16 @@ def test_replay_rerun_resumes_after_last_published_period(spark, sf_small):
     n = fact.count()
     assert replay_periods(staging, store, by_day, label="day") == []
     assert store.read().tables["fact_marketwatch"].count() == n
+
+
+def test_rerun_micro_batch_publishes_nothing_more(spark, sf_small):
+    from starforge.streaming.refresh import refresh_batch
+
+    store, _ = new_store(spark, sf_small)
+    batch = read_staging(spark, sf_small).where("loaddatetime < '2024-02-01'")
+    refresh_batch(batch, 0, store)
+    after_first = store.latest()
+    refresh_batch(batch, 0, store)
+    assert store.latest()["version"] == after_first["version"]
+    refresh_batch(read_staging(spark, sf_small), 1, store)
+    assert store.latest()["label"] == "stream:1"
