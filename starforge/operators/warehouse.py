@@ -39,6 +39,8 @@ class Warehouse:
     tables: dict[str, DataFrame]
     high_keys: dict[str, int | None] = field(default_factory=dict)
     checked: bool = False
+    # True only for a warehouse known to hold no rows (a first load).
+    empty: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -326,7 +328,10 @@ def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MAR
     holds the natural columns, ``first_period`` and ``first_id``.
     """
     dims = list(star.dimensions)
-    stats = existing_stats(previous, star)
+    if previous.empty:
+        stats = {d.table: {"t": d.table, "n": 0, "k": None, "v": 0} for d in dims}
+    else:
+        stats = existing_stats(previous, star)
     natural = list(dict.fromkeys(c for d in dims for c in d.natural))
     if single_period:
         values = obs.groupingSets([list(d.natural) for d in dims], *natural).agg(
