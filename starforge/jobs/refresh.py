@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from starforge.jobs.staging import clean_measure_sql
 from starforge.jobs.warehouse import DENORMALIZED_MARKET_WATCH_SQL
 from starforge.operators.warehouse import denormalize
-from starforge.plans.refresh import (
-    empty_warehouse,
-    publish_refresh,
-    refresh_and_publish,
-    refresh_warehouse,
-    replay_periods,
-)
+from starforge.plans.refresh import refresh_and_publish, refresh_warehouse, replay_periods
 from starforge.schema import MARKET_WATCH, MEASURES, NATURAL_COLUMNS
 from starforge.session import scratch_path, table_path
 from starforge.sources.store import WarehouseStore

@@ -21,14 +21,11 @@ from starforge.operators.warehouse import (
     FIRST_PERIOD,
     date_attributes,
     denormalize,
-    key_lookup,
     merge_dimension,
 )
-from starforge.schema import COMPANY, DATE, MARKET, MARKET_WATCH, NATURAL_COLUMNS, SECTOR, SHARIAH, Dimension
+from starforge.schema import COMPANY, DATE, MARKET, MARKET_WATCH, SECTOR, SHARIAH, Dimension
 from starforge.sources.tables import read_staging, read_table, read_warehouse
-from starforge.schema import table_schema
 
-from starforge.jobs.staging import clean_measure_sql
 
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:

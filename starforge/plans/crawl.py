@@ -15,12 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.extract import (
-    FIELD_COLUMNS,
-    listing_fields,
-    listing_table_rows,
-    select_listing_pages,
-)
+from starforge.operators.extract import listing_fields, listing_table_rows, select_listing_pages
 from starforge.operators.joins import bounded_broadcast
 from starforge.operators.keys import assign_keys
 from starforge.schema import STAGING_COLUMNS
@@ -104,5 +99,3 @@ def crawl_to_staging(pages: DataFrame, staging_path: str, quarantine_path: str)
     result.quarantine.write.mode("append").parquet(quarantine_path)
     return rows.join(appended.select("id"), "id", "left_semi").select("page_id", "row_pos", *STAGING_COLUMNS)
 
-
-__all__ = ["FIELD_COLUMNS", "CrawlResult", "crawl_rows", "crawl_to_staging", "extract_listing", "stamp_rows"]

@@ -13,7 +13,7 @@ from starforge.operators.joins import bounded_broadcast, semi_join_null_safe
 from starforge.operators.keys import first_seen_in_period, prefix_aggregate
 from starforge.operators.staging import clean_staging, with_load_date
 from starforge.operators.warehouse import denormalize, facts_on_dates
-from starforge.schema import COMPANY, DATE, MARKET_WATCH, MEASURES, StarSchema
+from starforge.schema import COMPANY, MARKET_WATCH, MEASURES, StarSchema
 
 
 def market_watch_latest_day(fact: DataFrame, dims: Mapping[str, DataFrame],
@@ -102,18 +102,6 @@ def load_date_reconciliation(staging: DataFrame, fact: DataFrame, dims: Mapping[
     )
 
 
-__all__ = [
-    "DATE",
-    "company_price_history",
-    "company_rename_timeline",
-    "sector_daily_summary",
-    "late_staging_rows",
-    "load_date_reconciliation",
-    "market_watch_latest_day",
-    "measure_parse_failures",
-    "renamed_companies",
-]
-
 
 def sector_daily_summary(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
                          ) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.dates import load_date
@@ -79,5 +78,3 @@ def ingested_rows(spark: SparkSession, rows_path: str) -> DataFrame:
     """Rows the ingest stream appended, with page id and row position."""
     return spark.read.parquet(rows_path).select(*INGEST_COLUMNS)
 
-
-__all__ = ["F", "ingest_batch", "ingested_rows", "start_page_ingest"]
