@@ -348,15 +348,25 @@ def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MAR
     cols = [*natural] if single_period else [*natural, FIRST_PERIOD]
     gid = {d.table: sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in d.natural
                         and c != FIRST_PERIOD) for d in dims}
-    new_parts = []
-    for i, d in enumerate(dims):
-        mine = values.where(F.col("__g") == gid[d.table])
-        members = bounded_broadcast(previous[d.table].select(*d.natural), known_rows=stats[d.table]["n"])
-        fresh = anti_join_null_safe(mine, members, d.natural)
-        new_parts.append(fresh.select(F.lit(i).alias("__d"), *natural, "__p", "__o"))
-    new = new_parts[0]
-    for p in new_parts[1:]:
-        new = new.unionByName(p)
+    # Existing members of all dimensions in the same layout as ``values`` (other
+    # dimensions' columns NULL), so one null-safe anti-join finds every unseen value.
+    index = {gid[d.table]: i for i, d in enumerate(dims)}
+    member_parts = [
+        previous[d.table].select(
+            F.lit(gid[d.table]).cast("long").alias("__g"),
+            *[(F.col(c) if c in d.natural else F.lit(None).cast(obs.schema[c].dataType)).alias(c) for c in natural],
+        )
+        for d in dims
+    ]
+    members = member_parts[0]
+    for p in member_parts[1:]:
+        members = members.unionByName(p)
+    members = bounded_broadcast(members, known_rows=sum(stats[d.table]["n"] for d in dims))
+    fresh = anti_join_null_safe(values.withColumn("__g", F.col("__g").cast("long")), members, ["__g", *natural])
+    dim_index = F.lit(None).cast("int")
+    for g, i in index.items():
+        dim_index = F.when(F.col("__g") == g, F.lit(i)).otherwise(dim_index)
+    new = fresh.select(dim_index.alias("__d"), *natural, "__p", "__o")
     # Checkpointed: later plans read the (small) new members, not the plan that found them.
     new = new.checkpoint()
     counts = {r["__d"]: r["n"] for r in new.groupBy("__d").agg(F.count(F.lit(1)).alias("n")).collect()}
