@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.common import read
 from starforge.llm.decontaminate import find_benchmark_leaks
-from starforge.llm import toxicity
+from starforge.llm import language, toxicity
 from starforge.llm.mixing import mix_sources
 from starforge.llm.passages import repeated_passages
 from starforge.llm.simhash import near_duplicates
+from starforge.llm.token_counts import count_tokens, load_vocabulary
 from starforge.llm.url_rules import judge_urls
+from starforge.llm.vector_graph import nearest_neighbours
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -78,3 +82,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training mix and the number of epochs that read each."""
     docs = read(spark, data_dir, "documents")
     return mix_documents(docs).select("doc_id", "domain", "lang", "source", "epochs")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with dictionaries from four fifths of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    dictionaries = language.train(docs.filter(_fold(5) != 0))
+    return language.identify(docs, dictionaries).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "certain")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens, with a vocabulary from the folder that TOKENIZER_DIR names."""
+    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).select("doc_id", "tokens")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
