@@ -91,22 +91,25 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows whose digest stands at an earlier place too.
 
-    Rows at the place where a partition begins are returned as ``open``: the earlier
-    place may be in the partition before.
+    The place at which a partition opens may have an earlier one in the partition before.
+    Its rows are returned with ``edge`` 1, and the first place of the partition's last
+    digest with ``edge`` 2, so that the two can be compared.
     """
     opening = head = None
     for rows in batches:
         if not len(rows):
             continue
-        keys = rows[_PLACE].to_numpy()
-        opening = keys[0] if opening is None else opening
-        head = keys[0] if head is None or head[0] != keys[0, 0] else head
-        starts = np.r_[True, keys[1:, 0] != keys[:-1, 0]]
-        heads = np.vstack([head, keys])[np.maximum.accumulate(np.where(starts, np.arange(1, len(keys) + 1), 0) * (np.arange(len(keys)) > 0))]
-        is_open = (keys == opening).all(axis=1)
-        repeated = (keys != heads).any(axis=1)
+        places = rows[_PLACE].to_numpy()
+        opening = places[0] if opening is None else opening
+        head = places[0] if head is None or head[0] != places[0, 0] else head
+        # The first place with each row's digest: the one carried over, or a row of this batch.
+        new = np.r_[False, places[1:, 0] != places[:-1, 0]]
+        heads = np.vstack([head, places])[np.maximum.accumulate(np.where(new, np.arange(1, len(places) + 1), 0))]
         head = heads[-1]
-        yield rows.assign(open=is_open)[repeated | is_open]
+        opens = (places == opening).all(axis=1)
+        yield rows.assign(edge=opens.astype(np.int32))[opens | (places != heads).any(axis=1)]
+    if head is not None:
+        yield pd.DataFrame([[*head, 2]], columns=[*_PLACE, "edge"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int = SPREAD) -> DataFrame:
@@ -149,12 +152,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int =
 
     windows = docs.join(marked, ["doc", "text_hash"]).select("doc", "text_hash", "text", "marks")
     windows = stored(windows.mapInPandas(extend, _PLACE_SCHEMA), "windows")
-    repeats = stored(_in_order(windows).mapInPandas(_repeats, _PLACE_SCHEMA + ", open boolean"), "repeated-windows")
-    opening = repeats.filter("open").select(*(F.col(c).alias(f"open_{c}") for c in _PLACE)).distinct()  # one a partition
-    earlier = F.struct("doc", "text_hash", "at") < F.struct("open_doc", "open_text_hash", "open_at")
-    closed = windows.join(F.broadcast(opening), F.col("digest") == F.col("open_digest")).filter(earlier)
-    closed = closed.select(F.col("open_doc").alias("doc"), F.col("open_text_hash").alias("text_hash"), F.col("open_at").alias("at"))
-    starts = repeats.filter("not open").select("doc", "text_hash", "at").union(closed)
+    repeats = stored(_in_order(windows).mapInPandas(_repeats, _PLACE_SCHEMA + ", edge int"), "repeated-windows")
+    place = F.struct("doc", "text_hash", "at")
+    firsts = repeats.filter("edge = 2").groupBy("digest").agg(F.min(place).alias("first"))  # one a partition at most
+    opening = repeats.filter("edge = 1").distinct().join(firsts, "digest").filter(F.col("first") < place)
+    starts = repeats.filter("edge = 0").select("doc", "text_hash", "at").union(opening.select("doc", "text_hash", "at"))
 
     @F.pandas_udf("array<array<int>>")
     def joined(lists: pd.Series) -> pd.Series:
