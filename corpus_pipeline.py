@@ -32,7 +32,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; texts that repeat as a whole go."""
     cut = drop_repeated_passages(docs)
-    return cut.filter("text is null or text != '' or n_chars = 0").withColumn("n_chars", F.length("text").cast("long"))
+    return cut.filter("text is null or text != '' or coalesce(n_chars, 0) = 0").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
