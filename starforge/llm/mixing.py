@@ -57,11 +57,13 @@ def leaf_budgets(
     """
     spark = supply.sparkSession
     paths = [f"path_{n}" for n in range(len(levels) + 1)]
-    supply = supply.select("tokens", *(_path(levels[:n]).alias(paths[n]) if n else F.lit("[]").alias(paths[0]) for n in range(len(paths))))
+    below = [_path(levels[:n]).alias(paths[n]) for n in range(1, len(paths))]
+    supply = stored(supply.select("tokens", F.lit("[]").alias(paths[0]), *below), "leaf-tokens")
     named = [(json.dumps(list(k), ensure_ascii=False, separators=(",", ":")), float(v)) for k, v in weights.items()]
     named = F.broadcast(spark.createDataFrame(named, "path string, weight double"))
     total = F.sum("tokens").cast("double")
-    above = supply.agg(F.lit("[]").alias("parent"), F.least(total * max_epochs, F.lit(budget).cast("double") if budget is not None else total).alias("budget"))
+    wanted = total if budget is None else F.least(total * max_epochs, F.lit(float(budget)))
+    above = supply.groupBy(F.col(paths[0]).alias("parent")).agg(wanted.alias("budget"))
     for parent, path in zip(paths, paths[1:]):
         nodes = (
             supply.groupBy(F.col(parent).alias("parent"), F.col(path).alias("path"))
@@ -96,7 +98,7 @@ def mix_sources(
     key = docs.select("doc_id", text_hash("text").alias("text_hash"), _path(levels).alias("path"), *levels,
                       (word_count() if tokens is None else tokens).alias("tokens"))
     sizes = stored(key, "document-tokens")
-    supply = stored(sizes.groupBy(*levels).agg(F.sum("tokens").alias("tokens")), "leaf-tokens")
+    supply = sizes.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     leaves = leaf_budgets(supply, levels, weights, budget, max_epochs).filter("tokens > 0")
     full = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
     leaves = stored(leaves.select("path", full.cast("int").alias("full"), (F.col("budget") - full * F.col("tokens")).alias("rest")), "leaf-budgets")
