@@ -30,7 +30,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows:
     The row count is checked (or given by the caller, who counted it); larger
     inputs are left to a shuffle join.
     """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
 
 

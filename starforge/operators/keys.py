@@ -7,23 +7,26 @@ input is partitioned or in which order tasks run.
 A plain ``row_number()`` over an unpartitioned window moves every row into one
 task.  ``assign_keys`` instead splits the order into buckets at approximate
 quantiles of one order column, numbers rows within each bucket in parallel and
-adds the count of all rows in earlier buckets.  The per-bucket count table has
-at most ``max_buckets`` rows per group, so it is safe to window over and to
-broadcast.
+adds the count of all rows in earlier buckets.  There is one bucket
+per ``rows_per_bucket`` rows, so the per-bucket count table stays far smaller than
+the input and its tasks keep their size as the input grows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.joins import bounded_broadcast
+
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 _ORDER = "__order_number"
 _BUCKET = "__order_bucket"
 _OFFSET = "__bucket_offset"
@@ -86,7 +89,6 @@ def prefix_aggregate(
     groups: Sequence[str] = (),
     known_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``out_col``: the ``how`` ('sum', 'max' or 'min') of ``value`` over all
     rows strictly before each row in the order of ``groups`` then ``order_cols``.
@@ -95,8 +97,8 @@ def prefix_aggregate(
     leading order columns with few distinct values; the first of
     ``order_cols`` must be numeric, a date or a timestamp.  Large inputs are
     split at approximate quantiles of that column: each bucket is processed
-    in its own task, and a table of per-bucket totals (at most ``max_buckets``
-    rows per group value) carries what came before each bucket.
+    in its own task, and a table of per-bucket totals carries what came before
+    each bucket.  NULL is a group like any other.
     """
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     combine = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
@@ -104,7 +106,7 @@ def prefix_aggregate(
     order = [F.col(c) for c in (*groups, *order_cols)]
     # A cheap count first (unless the caller counted): most inputs (new
     # dimension members, daily batches) are small enough for one task.
-    n = known_rows if known_rows is not None else df.limit(rows_per_bucket + 1).count()
+    n = known_rows if known_rows is not None else df.count()
 
     if n <= rows_per_bucket:
         # The count above bounds this single-task window.
@@ -112,28 +114,31 @@ def prefix_aggregate(
         return df.withColumn(out_col, agg(value).over(w))
 
     num = _order_number(df, order_cols[0])
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(num, probs, 10_000).alias("q")).first()
-    buckets = min(max_buckets, math.ceil(stats["n"] / rows_per_bucket))
-    stride = max_buckets / buckets
-    picked = sorted({stats["q"][int(round(i * stride)) - 1] for i in range(1, buckets)})
-    splits = [float("-inf"), *[p for p in picked if math.isfinite(p)], float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=_ORDER, outputCol=_BUCKET).transform(
-        df.withColumn(_ORDER, num).withColumn("__value", value)
-    )
+    buckets = math.ceil(n / rows_per_bucket)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(num, probs, max(10_000, 10 * buckets))).first()[0]
+    splits = [float("-inf"), *sorted({c for c in cuts if math.isfinite(c)}), float("inf")]
+    bucketed = df.withColumn(_ORDER, num).withColumn("__value", value)
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol=_ORDER, outputCol=_BUCKET).transform(bucketed)
+    else:
+        bucketed = bucketed.withColumn(_BUCKET, F.lit(0.0))
     bucket_key = [*groups, _BUCKET]
     totals = bucketed.groupBy(*bucket_key).agg(agg("__value").alias("__total"))
-    # At most len(splits) rows per group value: small enough for one task and a broadcast.
+    # One row per bucket and group value: small enough for one task.
     before_bucket = totals.select(
-        *bucket_key,
+        *(F.col(c).alias(f"__before_{c}") for c in bucket_key),
         agg("__total").over(Window.orderBy(*bucket_key).rowsBetween(Window.unboundedPreceding, -1)).alias(_OFFSET),
     )
     w = Window.partitionBy(*bucket_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(F.broadcast(before_bucket), bucket_key).withColumn("__within", agg("__value").over(w))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__before_{c}")) for c in bucket_key))
+    out = bucketed.join(bounded_broadcast(before_bucket), same).withColumn("__within", agg("__value").over(w))
     result = combine(F.col(_OFFSET), F.col("__within"))
     if how == "sum":
         result = F.when(F.col(_OFFSET).isNull() & F.col("__within").isNull(), F.lit(None)).otherwise(result)
-    return out.withColumn(out_col, result).drop(_ORDER, _BUCKET, _OFFSET, "__value", "__within")
+    return out.withColumn(out_col, result).drop(
+        _ORDER, _BUCKET, _OFFSET, "__value", "__within", *(f"__before_{c}" for c in bucket_key)
+    )
 
 
 def assign_keys(
@@ -146,7 +151,6 @@ def assign_keys(
     weight: str | None = None,
     known_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Number rows gap-free in the order of ``groups`` then ``order_cols``, from ``start``.
 
@@ -158,7 +162,7 @@ def assign_keys(
     """
     step = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     out = prefix_aggregate(df, order_cols, step, "sum", "__before", groups=groups, known_rows=known_rows,
-                           rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+                           rows_per_bucket=rows_per_bucket)
     key = F.lit(start).cast("long") + F.coalesce(F.col("__before"), F.lit(0).cast("long"))
     return out.withColumn(key_col, key).drop("__before")
 

@@ -196,7 +196,7 @@ class WarehouseStore:
             path = f"{folder}/{name}"
             self._write(df.select(*cols, F.col(period_col)), name, path, extra_partition=period_col)
             # The periods present are the partition folders just written.
-            written = self.spark.read.parquet(path).select(F.col(period_col).cast("string")).distinct()
+            written = self.spark.read.schema(f"`{period_col}` string").parquet(path).distinct()
             present[name] = {r[0] for r in written.collect()}
         manifest = {} if base is None else {k: list(v) for k, v in json.loads(base["manifest"]).items()}
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")

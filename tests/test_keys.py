@@ -84,3 +84,17 @@ def test_stamping_matches_global_order_even_with_one_huge_page(spark):
     got = {(r.page_id, r.row_pos): r.id for r in stamp_rows(df, 100).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0], r[2]))
     assert got == {(p, pos): 100 + i for i, (p, _, pos) in enumerate(ordered)}
+
+
+def test_large_inputs_keep_rows_with_a_null_group(spark):
+    df = spark.range(1000).select("id", F.when(F.col("id") % 10 > 0, F.col("id") % 3).alias("g"))
+    small = assign_keys(df, ["id"], "k", groups=["g"])
+    large = assign_keys(df, ["id"], "k", groups=["g"], rows_per_bucket=100)
+    assert large.count() == 1000
+    assert small.exceptAll(large).count() == 0
+
+
+def test_large_inputs_number_rows_whose_order_column_is_null(spark):
+    df = spark.range(1000).select("id", F.lit(None).cast("long").alias("o"))
+    keys = assign_keys(df, ["o", "id"], "k", rows_per_bucket=100)
+    assert keys.filter("k = id").count() == 1000

@@ -77,3 +77,12 @@ def test_rerun_micro_batch_publishes_nothing_more(spark, sf_small):
     assert store.latest()["version"] == after_first["version"]
     refresh_batch(read_staging(spark, sf_small), 1, store)
     assert store.latest()["label"] == "stream:1"
+
+
+def test_replay_adds_rows_that_arrive_late_for_earlier_days(spark, sf_small):
+    late, whole = new_store(spark, sf_small)[0], new_store(spark, sf_small)[0]
+    staging = read_staging(spark, sf_small)
+    replay_periods(staging.where("id % 3 > 0"), late, lambda df: F.col("loaddate"), label="day")
+    replay_periods(staging, late, lambda df: F.col("loaddate"), label="day")
+    replay_periods(staging, whole, lambda df: F.col("loaddate"), label="day")
+    assert late.read().tables["fact_marketwatch"].count() == whole.read().tables["fact_marketwatch"].count()
