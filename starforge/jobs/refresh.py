@@ -139,8 +139,7 @@ def merge_fact_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_fact(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
     store, _ = new_store(spark, data_dir)
-    refresh_and_publish(read_staging(spark, data_dir), store, scope=scope, label=f"refresh-{scope}",
-                        rejects_path=scratch_path(spark, "rejects"))
+    refresh_and_publish(read_staging(spark, data_dir), store, scope=scope, label=f"refresh-{scope}")
     return store.read().tables[MARKET_WATCH.fact]
 
 
@@ -174,8 +173,7 @@ def refreshed_market_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from staging alone, as a first run does; the fact."""
     store, _ = new_store(spark, None, "initial")
-    refresh_and_publish(read_staging(spark, data_dir), store, label="initial",
-                        rejects_path=scratch_path(spark, "rejects"))
+    refresh_and_publish(read_staging(spark, data_dir), store, label="initial")
     return store.read().tables[MARKET_WATCH.fact]
 
 

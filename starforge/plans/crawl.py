@@ -12,18 +12,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starforge.functions.dates import load_date
 from starforge.operators.extract import listing_fields, listing_table_rows, select_listing_pages
-from starforge.operators.joins import bounded_broadcast
+from starforge.operators.joins import anti_join_null_safe, bounded_broadcast
 from starforge.operators.keys import assign_keys
 from starforge.schema import STAGING_COLUMNS
 from starforge.session import checkpoint_root
-from starforge.sources.staging import append_new_staging, read_staging_store
+from starforge.sources.staging import CRAWLED_SCHEMA, append_staging, read_crawled_rows, read_staging_store
 
 REJECT_NO_FETCH_TIME = "no fetch time"
-QUARANTINE_COLUMNS = ("page_id", "row_pos", "reason")
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("row_pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+#: What extraction keeps of a row until it is stamped.
+_EXTRACTED = ("page_id", "row_pos", "fetched_at", "reason", *(c for c in STAGING_COLUMNS if c not in ("id", "loaddatetime")))
 
 
 def extract_listing(pages: DataFrame) -> DataFrame:
@@ -61,18 +72,23 @@ class CrawlResult:
     quarantine: DataFrame  # page_id, row_pos, reason
 
 
-def crawl_rows(pages: DataFrame, start: int) -> CrawlResult:
-    """Accepted rows stamped with ids from ``start``, and the quarantined rows."""
+def crawl_rows(pages: DataFrame, start: int, known_pages: DataFrame | None = None) -> CrawlResult:
+    """Accepted rows stamped with ids from ``start``, and the quarantined rows.
+
+    Accepted rows of ``known_pages`` (distinct page ids) are left out and take no ids.
+    """
     fields = extract_listing(pages)
     fields = fields.withColumn(
         "reason",
         F.when(F.col("reason").isNull() & F.col("fetched_at").isNull(), F.lit(REJECT_NO_FETCH_TIME))
         .otherwise(F.col("reason")),
-    ).checkpoint()
+    ).select(*_EXTRACTED).checkpoint()
     accepted = fields.where(F.col("reason").isNull())
+    if known_pages is not None:
+        accepted = accepted.join(known_pages, "page_id", "left_anti")
     stamped = stamp_rows(accepted, start)
     rows = stamped.select("page_id", "row_pos", *STAGING_COLUMNS)
-    quarantine = fields.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    quarantine = fields.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
     return CrawlResult(rows, quarantine)
 
 
@@ -83,19 +99,36 @@ def next_staging_id(staging: DataFrame | None) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def crawl_to_staging(pages: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
+def _read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def crawl_to_staging(pages: DataFrame, staging_path: str, quarantine_path: str, first_id: int = 1) -> DataFrame:
     """Extract new staging rows from ``pages`` and append them to the staging store.
 
-    Rejected rows go to ``quarantine_path`` with their page id, row position
-    and reason.  Rows already in staging (a retried run) are not appended
-    again.  Returns the rows appended, with page id and row position.
+    Rejected rows go to ``quarantine_path`` with their page id, row position and reason.
+    Ids start after the largest stored one, at ``first_id`` or later.  Returns the rows
+    appended, with page id and row position.
+
+    All accepted rows are stored by one write, along with the pages they come from, and the
+    quarantine by another.  Each skips what it holds already by page, so a run that
+    stopped anywhere can be repeated: it appends what is missing and nothing twice.  Equal
+    rows of different pages all stay.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
-    start = next_staging_id(read_staging_store(spark, staging_path))
-    result = crawl_rows(pages, start)
-    rows = result.rows.checkpoint()
-    appended = append_new_staging(rows.select(*STAGING_COLUMNS), staging_path)
-    result.quarantine.write.mode("append").parquet(quarantine_path)
-    return rows.join(appended.select("id"), "id", "left_semi").select("page_id", "row_pos", *STAGING_COLUMNS)
-
+    days = [r[0] for r in pages.select(load_date("fetched_at")).distinct().dropna().collect()]
+    stored = read_crawled_rows(spark, staging_path, days)
+    start = max(next_staging_id(read_staging_store(spark, staging_path)), first_id)
+    result = crawl_rows(pages, start, None if stored is None else stored.select("page_id").distinct())
+    append_staging(result.rows, staging_path, CRAWLED_SCHEMA)
+
+    quarantine = result.quarantine
+    held = _read_quarantine(spark, quarantine_path)
+    if held is not None:
+        quarantine = anti_join_null_safe(quarantine, held, ["page_id", "row_pos"])
+    quarantine.write.mode("append").parquet(quarantine_path)
+    return read_crawled_rows(spark, staging_path, days).where(F.col("id") >= start)

@@ -3,7 +3,7 @@
 New staging rows are extracted from the stored pages and appended to the
 staging store; then the warehouse is refreshed from all staging rows, checked
 and published as one new version.  Both halves are idempotent (the append
-skips rows already stored, the refresh adds nothing already present), so a
+skips pages already stored, the refresh adds nothing already present), so a
 rerun after a stop appends and publishes nothing twice.
 """
 
@@ -18,9 +18,9 @@ from starforge.sources.store import WarehouseStore
 
 
 def daily_run(pages: DataFrame, staging_path: str, store: WarehouseStore, quarantine_path: str,
-              rejects_path: str | None = None, label: str = "daily") -> dict:
+              label: str = "daily") -> dict:
     """Run the daily flow; returns the published version's log row."""
     spark = pages.sparkSession
     crawl_to_staging(pages, staging_path, quarantine_path)
     staging = read_staging_store(spark, staging_path, with_date=False)
-    return refresh_and_publish(staging, store, label=label, rejects_path=rejects_path)
+    return refresh_and_publish(staging, store, label=label)

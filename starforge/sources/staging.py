@@ -1,26 +1,34 @@
-"""The staging table, stored as Parquet partitioned by load date."""
+"""The staging table, stored as Parquet partitioned by load date.
+
+Rows that a crawl appended also carry the page and row they were read from.  Readers of
+the staging columns don't see these; crawls use them to recognise pages they have stored.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.joins import anti_join_null_safe, bounded_broadcast
 from starforge.operators.warehouse import conform
 from starforge.schema import STAGING_COLUMNS, STAGING_SCHEMA
 from starforge.functions.dates import load_date
 
 PARTITION = "loaddate"
+CRAWLED_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("row_pos", T.IntegerType()), *STAGING_SCHEMA.fields])
 
 
-def append_staging(df: DataFrame, path: str) -> None:
+def append_staging(df: DataFrame, path: str, schema: T.StructType = STAGING_SCHEMA) -> None:
     """Append staging rows, repeats kept, into ``loaddate`` partitions.
 
     Only new files are written (a NULL load time lands in Spark's default
     partition); the job commits all of them or none.
     """
-    rows = conform(df, STAGING_SCHEMA).withColumn(PARTITION, load_date("loaddatetime"))
+    rows = conform(df, schema).withColumn(PARTITION, load_date("loaddatetime"))
     # Rebalance on the partition column: few files per day, and adaptive
     # execution splits a day too large for one task.
     rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
@@ -36,21 +44,16 @@ def read_staging_store(spark: SparkSession, path: str, with_date: bool = True) -
     return df if with_date else df.select(*STAGING_COLUMNS)
 
 
-def append_new_staging(df: DataFrame, path: str) -> DataFrame:
-    """Append only the rows whose content is not in staging yet; returns them.
+def read_crawled_rows(spark: SparkSession, path: str, dates: Collection[date] | None = None) -> DataFrame | None:
+    """Stored rows that came from crawled pages, with page id and row position, or None if empty.
 
-    A retried run that already appended its rows appends nothing the second
-    time.  Only the stored partitions of the batch's load dates are read.
-    Rows must be materialized (checkpointed) by the caller.
+    With ``dates`` only the partitions of these load dates are read.
     """
-    spark = df.sparkSession
-    stored = read_staging_store(spark, path)
-    batch = conform(df, STAGING_SCHEMA)
-    if stored is not None:
-        dates = bounded_broadcast(batch.select(load_date("loaddatetime").alias(PARTITION)).distinct())
-        stored = stored.join(dates, PARTITION, "left_semi")
-        content = [c for c in STAGING_COLUMNS if c != "id"]
-        batch = anti_join_null_safe(batch, stored, content)
-    batch = batch.checkpoint()
-    append_staging(batch, path)
-    return batch
+    schema = T.StructType([*CRAWLED_SCHEMA.fields, T.StructField(PARTITION, T.DateType())])
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+    if dates is not None:
+        rows = rows.where(F.col(PARTITION).isin(list(dates)))
+    return rows.where(F.col("page_id").isNotNull()).select(*CRAWLED_SCHEMA.fieldNames())

@@ -31,6 +31,9 @@ from pyspark.sql import types as T
 from starforge.operators.warehouse import Warehouse, conform
 from starforge.schema import MARKET_WATCH, StarSchema, table_schema
 
+# Name under which a version lists the staging rows it rejected.
+REJECTS = "_rejects"
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -96,10 +99,22 @@ class WarehouseStore:
         tables = {
             name: reduce(lambda a, b: a.unionByName(b), [self._read_segment(name, p) for p in paths])
             for name, paths in manifest.items()
+            if name != REJECTS
         }
         high = json.loads(version["high_keys"] or "{}")
         return Warehouse(tables, high, bool(version["checked"]))
 
+    def rejects(self, version: dict | None = None) -> DataFrame | None:
+        """The staging rows that ``version`` (default: the newest) rejected, or None if it kept none."""
+        version = self.latest() if version is None else version
+        paths = json.loads(version["manifest"]).get(REJECTS) if version else None
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _base_manifest(self, base: dict | None) -> dict:
+        """The table folders that a version over ``base`` starts from."""
+        tables = {} if base is None else json.loads(base["manifest"])
+        return {k: list(v) for k, v in tables.items() if k != REJECTS}
+
     def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool) -> dict:
         return self._commit_many([(manifest, label, high_keys)], checked)[0]
 
@@ -144,16 +159,17 @@ class WarehouseStore:
         label: str = "publish",
         high_keys: Mapping[str, int | None] | None = None,
         checked: bool = False,
+        rejects: DataFrame | None = None,
     ) -> dict:
         """Write a new version and mark it complete.
 
         ``replace`` tables are written whole; ``append`` tables are the rows
         added to the ``base`` version's table; other tables are carried over
-        from ``base``.  The log row is written last.
+        from ``base``.  ``rejects`` are kept beside the tables.  The log row is written last.
         """
         append = append or {}
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        manifest = {} if base is None else {k: list(v) for k, v in json.loads(base["manifest"]).items()}
+        manifest = self._base_manifest(base)
         for name, df in replace.items():
             path = f"{folder}/{name}"
             self._write(conform(df, table_schema(name, self.star)), name, path)
@@ -162,6 +178,9 @@ class WarehouseStore:
             path = f"{folder}/{name}"
             self._write(conform(df, table_schema(name, self.star)), name, path)
             manifest[name] = [*manifest.get(name, []), path]
+        if rejects is not None:
+            manifest[REJECTS] = [f"{folder}/{REJECTS.strip('_')}"]
+            rejects.write.parquet(manifest[REJECTS][0])
         missing = set(self.star.tables) - set(manifest)
         if missing:
             raise ValueError(f"version lacks tables: {sorted(missing)}")
@@ -198,7 +217,7 @@ class WarehouseStore:
             # The periods present are the partition folders just written.
             written = self.spark.read.schema(f"`{period_col}` string").parquet(path).distinct()
             present[name] = {r[0] for r in written.collect()}
-        manifest = {} if base is None else {k: list(v) for k, v in json.loads(base["manifest"]).items()}
+        manifest = self._base_manifest(base)
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")
         entries = []
         started = {name: False for name in append}

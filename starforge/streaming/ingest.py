@@ -1,57 +1,22 @@
 """Continuous ingestion of listing pages into staging.
 
-Pages are read as a file stream.  Each micro-batch is extracted like a batch
-crawl: rows of listing pages are accepted or quarantined with a reason, get
-staging ids after the largest stored id, and are appended to staging
-(partitioned by load date) and to an ingest table that keeps each row's page
-id and position.  The stream's checkpoint records which files were consumed;
-if a micro-batch runs again after a failure, rows already appended are not
-appended twice, so a restart neither loses nor repeats a page.
+Pages are read as a file stream, and each micro-batch is ingested like a batch crawl
+(:func:`starforge.plans.crawl.crawl_to_staging`).  The stream's checkpoint records which
+files were consumed; a micro-batch that runs again after a failure appends only what is
+missing, so a restart neither loses nor repeats a page.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.functions.dates import load_date
-from starforge.operators.joins import anti_join_null_safe
-from starforge.plans.crawl import crawl_rows, next_staging_id
-from starforge.schema import PAGES_SCHEMA, STAGING_COLUMNS
+from starforge.plans.crawl import crawl_to_staging
+from starforge.schema import PAGES_SCHEMA
 from starforge.session import checkpoint_root
-from starforge.sources.staging import PARTITION, append_new_staging, read_staging_store
 
-INGEST_COLUMNS = ("page_id", "row_pos", *STAGING_COLUMNS)
-
-
-def _read_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def ingest_batch(batch: DataFrame, staging_path: str, rows_path: str, quarantine_path: str,
-                 first_id: int = 1) -> None:
-    """Extract one micro-batch of pages and append its rows (idempotently)."""
-    spark = batch.sparkSession
-    start = max(next_staging_id(read_staging_store(spark, staging_path)), first_id)
-    result = crawl_rows(batch, start)
-    rows = result.rows.checkpoint()
-    done = _read_rows(spark, rows_path)
-    if done is not None:
-        rows = anti_join_null_safe(rows, done.select("page_id", "row_pos"), ["page_id", "row_pos"])
-    rows = rows.checkpoint()
-    appended = append_new_staging(rows.select(*STAGING_COLUMNS), staging_path)
-    mine = rows.join(appended.select("id"), "id", "left_semi")
-    (mine.select(*INGEST_COLUMNS).withColumn(PARTITION, load_date("loaddatetime"))
-     .hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(rows_path))
-    result.quarantine.write.mode("append").parquet(quarantine_path)
-
-
-def start_page_ingest(spark: SparkSession, source: str, staging_path: str, rows_path: str,
-                      quarantine_path: str, checkpoint_location: str, *, first_id: int = 1,
+def start_page_ingest(spark: SparkSession, source: str, staging_path: str, quarantine_path: str,
+                      checkpoint_location: str, *, first_id: int = 1,
                       available_now: bool = True, base_path: str | None = None) -> StreamingQuery:
     """Start the ingest stream over the page files at ``source`` (a folder or glob).
 
@@ -66,15 +31,9 @@ def start_page_ingest(spark: SparkSession, source: str, staging_path: str, rows_
     pages = reader.parquet(source)
     writer = (
         pages.writeStream.foreachBatch(
-            lambda df, epoch: ingest_batch(df, staging_path, rows_path, quarantine_path, first_id)
+            lambda df, _: crawl_to_staging(df, staging_path, quarantine_path, first_id)
         )
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def ingested_rows(spark: SparkSession, rows_path: str) -> DataFrame:
-    """Rows the ingest stream appended, with page id and row position."""
-    return spark.read.parquet(rows_path).select(*INGEST_COLUMNS)
-
