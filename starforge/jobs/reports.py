@@ -115,6 +115,71 @@ def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_daily_summary(wh[MARKET_WATCH.fact], wh.tables)
 
 
+SECTOR_DAILY_MEDIAN_SQL = """
+WITH prices AS (
+  SELECT loaddate, sector, lastprice,
+         row_number() OVER (PARTITION BY loaddate, sector ORDER BY lastprice NULLS LAST) AS nth,
+         count(lastprice) OVER (PARTITION BY loaddate, sector) AS n
+  FROM fact_marketwatch f
+  JOIN dim_date d ON d.date_key = f.loaddate_key
+  LEFT JOIN dim_sector s ON s.sector_key = f.sector_key
+  WHERE loaddate IS NOT NULL
+)
+SELECT loaddate, sector,
+       CAST(CAST(min(lastprice) FILTER (WHERE nth = (n + 1) // 2) + min(lastprice) FILTER (WHERE nth = n // 2 + 1)
+                 AS DECIMAL(20, 7)) * CAST(0.5 AS DECIMAL(2, 1)) AS DECIMAL(19, 7)) AS median_lastprice
+FROM prices GROUP BY loaddate, sector
+"""
+
+
+def sector_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median last price of every sector on every load date."""
+    wh = read_warehouse(spark, data_dir)
+    return reports.sector_daily_median(wh[MARKET_WATCH.fact], wh.tables)
+
+
+DAILY_PRICE_BARS_SQL = f"""
+WITH priced AS (
+  SELECT DISTINCT id, stockcode, loaddatetime, CAST(loaddatetime AS DATE) AS loaddate, {clean_measure_sql("lastprice")} AS price
+  FROM scrapcomp WHERE loaddatetime IS NOT NULL
+), bars AS (
+  SELECT stockcode, loaddate, first(price ORDER BY loaddatetime, id) AS open_price, max(price) AS high_price,
+         min(price) AS low_price, last(price ORDER BY loaddatetime, id) AS close_price, count(*) AS prices
+  FROM priced WHERE price IS NOT NULL GROUP BY stockcode, loaddate
+)
+SELECT stockcode, loaddate, open_price, high_price, low_price, close_price,
+       lag(close_price) OVER (PARTITION BY stockcode ORDER BY loaddate) AS previous_close, prices
+FROM bars
+"""
+
+
+def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price per stock code and day, for charts."""
+    return reports.daily_price_bars(read_staging(spark, data_dir))
+
+
+COMPANY_PROFILE_PERIODS_SQL = """
+WITH ranked AS (
+  SELECT stockcode, CAST(loaddatetime AS DATE) AS loaddate,
+         {'a': companyfullname, 'b': stockshortname, 'c': marketname, 'd': shariah, 'e': sector} AS profile,
+         row_number() OVER (PARTITION BY stockcode, CAST(loaddatetime AS DATE) ORDER BY loaddatetime DESC, id DESC) AS nth
+  FROM scrapcomp WHERE loaddatetime IS NOT NULL
+), changes AS (
+  SELECT *, lag(profile) OVER w AS before, row_number() OVER w AS day
+  FROM ranked WHERE nth = 1 WINDOW w AS (PARTITION BY stockcode ORDER BY loaddate)
+)
+SELECT stockcode, loaddate AS valid_from,
+       CAST(lead(loaddate) OVER (PARTITION BY stockcode ORDER BY loaddate) - 1 AS DATE) AS valid_to,
+       profile.a AS companyfullname, profile.b AS stockshortname, profile.c AS marketname, profile.d AS shariah, profile.e AS sector
+FROM changes WHERE day = 1 OR profile IS DISTINCT FROM before
+"""
+
+
+def company_profile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stock code was called and how it was classed, with the dates this was valid."""
+    return reports.company_profile_periods(read_staging(spark, data_dir))
+
+
 COMPANY_RENAME_TIMELINE_SQL = """
 WITH shared AS (SELECT stockcode FROM dim_bursacomp GROUP BY stockcode HAVING count(*) > 1),
 spans AS (

@@ -58,34 +58,22 @@ def check_not_null(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
     return _union(frames)
 
 
-def _fact_key_pairs(fact: DataFrame, star: StarSchema) -> DataFrame:
-    """(id, column_name, key_value) for every non-NULL fact key: one pass over the fact."""
-    keys = [d.fact_key for d in star.dimensions]
-    stack = F.stack(F.lit(len(keys)), *[x for k in keys for x in (F.lit(k), F.col(k).cast("long"))])
-    pairs = fact.select(F.col(star.fact_id).alias("id"), stack.alias("column_name", "key_value"))
-    return pairs.where(F.col("key_value").isNotNull())
-
-
-def _dimension_key_pairs(dims: Mapping[str, DataFrame], star: StarSchema) -> DataFrame:
-    """(column_name, key_value) for every dimension member, named after the fact column."""
-    return _union([
-        dims[d.table].select(F.lit(d.fact_key).alias("column_name"), F.col(d.key).cast("long").alias("key_value"))
-        for d in star.dimensions
-    ])
-
-
 def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH,
                        dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """(id, column_name, key_value) for each non-NULL fact key with no dimension row.
 
-    All keys are checked by one anti-join of the stacked fact keys against the
-    stacked dimension keys, broadcast when their total row count is bounded.
+    Each dimension is checked on its own and broadcast when its row count is bounded, so one
+    large dimension does not make the keys of the others shuffle.
     """
-    members = _dimension_key_pairs(dims, star)
-    total = None if dim_rows is None else sum(dim_rows.get(d.table, 0) for d in star.dimensions)
-    members = bounded_broadcast(members, known_rows=total)
-    bad = _fact_key_pairs(fact, star).join(members, ["column_name", "key_value"], "left_anti")
-    return bad.select("id", "column_name", "key_value")
+    frames = []
+    for d in star.dimensions:
+        members = dims[d.table].select(F.col(d.key).cast("long").alias("key_value"))
+        members = bounded_broadcast(members, known_rows=None if dim_rows is None else dim_rows.get(d.table))
+        keys = fact.where(F.col(d.fact_key).isNotNull()).select(
+            F.col(star.fact_id).alias("id"), F.lit(d.fact_key).alias("column_name"), F.col(d.fact_key).cast("long").alias("key_value")
+        )
+        frames.append(keys.join(members, "key_value", "left_anti").select("id", "column_name", "key_value"))
+    return _union(frames)
 
 
 def warehouse_key_tables(tables: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
@@ -106,7 +94,7 @@ def integrity_report(tables: Mapping[str, DataFrame], star: StarSchema = MARKET_
 
     ``fact`` may restrict the fact-side checks to some fact rows (the rows a
     refresh adds to an already checked version).  Keys of all six tables are
-    counted in one aggregation, and all foreign keys checked by one anti-join.
+    counted in one aggregation.
     """
     fact = tables[star.fact] if fact is None else fact
     key_tables = warehouse_key_tables(tables, star)

@@ -4,13 +4,14 @@ renamed companies, measure audits, late rows and per-day reconciliation."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.measures import is_plain_decimal, trim_space
+from starforge.functions.measures import clean_measure, is_plain_decimal, trim_space
 from starforge.operators.joins import bounded_broadcast, semi_join_null_safe
-from starforge.operators.keys import first_seen_in_period, prefix_aggregate
+from starforge.operators.keys import prefix_aggregate
 from starforge.operators.staging import clean_staging, with_load_date
 from starforge.operators.warehouse import denormalize, facts_on_dates
 from starforge.schema import COMPANY, MARKET_WATCH, MEASURES, StarSchema
@@ -78,31 +79,27 @@ def late_staging_rows(staging: DataFrame) -> DataFrame:
 
 def load_date_reconciliation(staging: DataFrame, fact: DataFrame, dims: Mapping[str, DataFrame],
                              star: StarSchema = MARKET_WATCH) -> DataFrame:
-    """Per load date: staged rows, distinct observations, those already loaded, and new ones."""
+    """Per load date: staged rows, distinct observations, those already loaded, and new ones.
+
+    Staged rows and loaded facts are grouped together by their natural columns, which finds
+    the distinct observations and matches them with the facts in one aggregation.
+    """
     clean, _ = clean_staging(staging)
-    staged = clean.groupBy(star.date_column).agg(F.count(F.lit(1)).alias("staged_rows"))
-    obs = first_seen_in_period(clean, star.natural_columns, None, "id")
-    dates = obs.select(star.date_column).distinct()
+    dates = clean.select(star.date_column).distinct()
     loaded = denormalize(facts_on_dates(fact, dates, dims[star.date_dimension], star), dims, star)
-    hit = semi_join_null_safe(obs, loaded, star.natural_columns).groupBy(star.date_column).agg(
-        F.count(F.lit(1)).alias("already_loaded")
+    cols = star.natural_columns
+    rows = clean.select(*cols, F.lit(1).alias("staged"), F.lit(0).alias("loaded")).unionByName(
+        loaded.select(*cols, F.lit(0).alias("staged"), F.lit(1).alias("loaded"))
     )
-    seen = obs.groupBy(star.date_column).agg(F.count(F.lit(1)).alias("observations"))
-    return (
-        staged.join(seen, star.date_column, "left")
-        .join(hit, star.date_column, "left")
-        .select(
-            star.date_column,
-            F.col("staged_rows").cast("long"),
-            F.coalesce("observations", F.lit(0)).cast("long").alias("observations"),
-            F.coalesce("already_loaded", F.lit(0)).cast("long").alias("already_loaded"),
-            (F.coalesce("observations", F.lit(0)) - F.coalesce("already_loaded", F.lit(0)))
-            .cast("long").alias("new_facts"),
-        )
+    seen = rows.groupBy(*cols).agg(F.sum("staged").alias("staged"), F.max("loaded").alias("loaded"))
+    return seen.where(F.col("staged") > 0).groupBy(star.date_column).agg(
+        F.sum("staged").alias("staged_rows"),
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("loaded").cast("long").alias("already_loaded"),
+        F.count_if(F.col("loaded") == 0).alias("new_facts"),
     )
 
 
-
 def sector_daily_summary(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
                          ) -> DataFrame:
     """Per load date and sector: observations, distinct companies, lowest and highest last price.
@@ -119,6 +116,64 @@ def sector_daily_summary(fact: DataFrame, dims: Mapping[str, DataFrame], star: S
     )
 
 
+def sector_daily_median(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
+                        ) -> DataFrame:
+    """The exact median last price of each sector on each load date; NULL without any price.
+
+    Facts are first counted by date, sector and price.  The median is where the running
+    total of these counts passes the middle, so a group is as large as its different prices.
+    """
+    rows = denormalize(fact, dims, star).where(F.col(star.date_column).isNotNull())
+    group = [star.date_column, "sector"]
+    prices = rows.groupBy(*group, "lastprice").agg(F.count("lastprice").alias("n"))
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("lastprice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prices = prices.select(*group, "lastprice", F.sum("n").over(upto).alias("upto"), F.sum("n").over(whole).alias("total"))
+    # With an odd number both are the middle price, else the two beside the middle.
+    lower = F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("lastprice")))
+    upper = F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("lastprice")))
+    return prices.groupBy(*group).agg(((lower + upper) * F.lit(Decimal("0.5"))).cast("decimal(19,7)").alias("median_lastprice"))
+
+
+def daily_price_bars(staging: DataFrame) -> DataFrame:
+    """First, highest, lowest and last price per stock code and load date, and the close before.
+
+    Only texts that are plain numbers count as prices, and repeated rows of one id count once.
+    ``previous_close`` comes from the nearest earlier date on which the code has a price.
+    """
+    rows = with_load_date(staging.where(F.col("loaddatetime").isNotNull()))
+    rows = rows.select("id", "stockcode", "loaddate", "loaddatetime", clean_measure("lastprice").alias("price"))
+    moment = F.struct("loaddatetime", "id")
+    bars = rows.where(F.col("price").isNotNull()).groupBy("stockcode", "loaddate").agg(
+        F.min_by("price", moment).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", moment).alias("close_price"),
+        F.count_distinct("id").alias("prices"),
+    )
+    before = F.lag("close_price").over(Window.partitionBy("stockcode").orderBy("loaddate"))
+    return bars.withColumn("previous_close", before).select(
+        "stockcode", "loaddate", "open_price", "high_price", "low_price", "close_price", "previous_close", "prices"
+    )
+
+
+def company_profile_periods(staging: DataFrame) -> DataFrame:
+    """Each stock code's names, market, compliance and sector with the dates they were valid.
+
+    A date's profile is that of its last row.  Successive dates with equal profiles form one
+    period; it ends the day before the next begins, and the last one is open (NULL).
+    """
+    rows = with_load_date(staging.where(F.col("loaddatetime").isNotNull()))
+    profile = F.struct("companyfullname", "stockshortname", "marketname", "shariah", "sector")
+    days = rows.groupBy("stockcode", "loaddate").agg(F.max_by(profile, F.struct("loaddatetime", "id")).alias("profile"))
+    by_date = Window.partitionBy("stockcode").orderBy("loaddate")
+    periods = days.withColumn("before", F.lag("profile").over(by_date)).where(~F.col("profile").eqNullSafe(F.col("before")))
+    return periods.select(
+        "stockcode", F.col("loaddate").alias("valid_from"),
+        F.date_sub(F.lead("loaddate").over(by_date), 1).alias("valid_to"), "profile.*",
+    )
+
+
 def company_rename_timeline(fact: DataFrame, dims: Mapping[str, DataFrame], star: StarSchema = MARKET_WATCH
                             ) -> DataFrame:
     """For stock codes held by several company members: each member's first and last load date."""
