@@ -12,7 +12,7 @@ one) holds as well is a repeat.  Repeated windows that touch form one passage.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PRIME = 0x9E3779B97F4A7C15
 #: Stands for a missing doc_id, so that such rows come last.
 _NO_ID = 2**63 - 1
+#: Places that a task hands on at a time, about.
+_FRAME_PLACES = 100_000
 _PLACE = ["digest", "doc", "text_hash", "at"]
 _PLACE_SCHEMA = "digest long, doc long, text_hash long, at int"
 
@@ -67,13 +69,27 @@ def kept_suffixes(codes: np.ndarray, min_words: int, spread: int) -> tuple[np.nd
     return at, runs[at]
 
 
-def _places(digests: np.ndarray, doc: int, text_hash: int, at: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"digest": digests.view(np.int64), "doc": doc, "text_hash": text_hash, "at": at.astype(np.int32)})
+def _frames(found: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Tables of places, from each document's id, text hash, positions and their digests."""
+    held, size = [], 0
+    for document in found:
+        if len(document[2]):
+            held.append(document)
+            size += len(document[2])
+        if size >= _FRAME_PLACES:
+            yield _frame(held)
+            held, size = [], 0
+    if held:
+        yield _frame(held)
 
 
-def _together(frames: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if frames:
-        yield pd.concat(frames)
+def _frame(held: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    docs, hashes, at, digests = zip(*held)
+    counts = [len(places) for places in at]
+    return pd.DataFrame({
+        "digest": np.concatenate(digests).view(np.int64), "doc": np.repeat(np.array(docs, np.int64), counts),
+        "text_hash": np.repeat(np.array(hashes, np.int64), counts), "at": np.concatenate(at).astype(np.int32),
+    })
 
 
 def _in_order(places: DataFrame) -> DataFrame:
@@ -128,11 +144,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int =
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = []
-            for doc, hashed, text in zip(rows["doc"], rows["text_hash"], rows["text"]):
-                at, digests = kept_suffixes(word_codes(text), min_words, spread)
-                found.append(_places(digests, doc, hashed, at))
-            yield from _together(found)
+            yield from _frames(
+                (doc, hashed, *kept_suffixes(word_codes(text), min_words, spread))
+                for doc, hashed, text in zip(rows["doc"], rows["text_hash"], rows["text"])
+            )
 
     suffixes = stored(docs.mapInPandas(keep, _PLACE_SCHEMA), "suffixes")
     marks = stored(_in_order(suffixes).mapInPandas(_shared, _PLACE_SCHEMA).select("doc", "text_hash", "at"), "shared-suffixes")
@@ -140,15 +155,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int =
     if marks.count() <= BROADCAST_ROWS:
         marked = F.broadcast(marked)
 
+    def around(text: str, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        windows = run_codes(word_codes(text), min_words)
+        near = (np.asarray(marks)[:, None] - np.arange(spread)).reshape(-1)
+        at = np.unique(near[(near >= 0) & (near < len(windows))])
+        return at, windows[at]
+
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = []
-            for doc, hashed, text, marks in zip(rows["doc"], rows["text_hash"], rows["text"], rows["marks"]):
-                windows = run_codes(word_codes(text), min_words)
-                near = (np.asarray(marks)[:, None] - np.arange(spread)).reshape(-1)
-                at = np.unique(near[(near >= 0) & (near < len(windows))])
-                found.append(_places(windows[at], doc, hashed, at))
-            yield from _together(found)
+            yield from _frames(
+                (doc, hashed, *around(text, marks))
+                for doc, hashed, text, marks in zip(rows["doc"], rows["text_hash"], rows["text"], rows["marks"])
+            )
 
     windows = docs.join(marked, ["doc", "text_hash"]).select("doc", "text_hash", "text", "marks")
     windows = stored(windows.mapInPandas(extend, _PLACE_SCHEMA), "windows")
@@ -199,5 +217,6 @@ def drop_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([text if found is None else cut(text, found) for text, found in zip(texts, spans)], dtype=object)
 
-    text = without("text", "spans")
+    # Only texts with something to cut are sent to Python.
+    text = F.coalesce(without(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), "text")
     return docs.join(broadcast_if_small(spans), same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
