@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.jobs.staging import clean_measure_sql
 from starforge.jobs.warehouse import DENORMALIZED_MARKET_WATCH_SQL
 from starforge.operators.warehouse import denormalize
+from starforge.plans.cleanup import merge_and_publish
 from starforge.plans.refresh import refresh_and_publish, refresh_warehouse, replay_periods
 from starforge.schema import MARKET_WATCH, MEASURES, NATURAL_COLUMNS
 from starforge.session import scratch_path, table_path
@@ -222,3 +223,30 @@ def legacy_refresh_reproduction(spark: SparkSession, data_dir: str) -> DataFrame
 REFRESH_RERUN_UNCHANGED_SQL = "SELECT table_name, CAST(0 AS BIGINT) AS n FROM (VALUES " + ", ".join(
     f"('{t}')" for t in MARKET_WATCH.tables
 ) + ") AS t(table_name)"
+
+
+def _replaced_keys_sql(table: str, key: str, cols: list[str]) -> str:
+    """Each member's key with the smallest key among the members equal to it."""
+    outer = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
+    values = ", ".join(c if c == "loaddate" else f"lower(trim({c}, {outer}))" for c in cols)
+    return f"""{table}_r AS (
+  SELECT {key}, min(kept) AS kept FROM (SELECT {key}, min({key}) OVER (PARTITION BY {values}) AS kept FROM {table}) GROUP BY 1
+)"""
+
+
+_FACT_KEYS = {d.table: d.fact_key for d in MARKET_WATCH.dimensions}
+MERGE_EQUAL_MEMBERS_SQL = f"""
+WITH {", ".join(_replaced_keys_sql(*d) for d in _DIMENSIONS_SQL)}, pointed AS (
+  SELECT f.* REPLACE ({", ".join(f"coalesce({t}_r.kept, f.{_FACT_KEYS[t]}) AS {_FACT_KEYS[t]}" for t, _, _ in _DIMENSIONS_SQL)})
+  FROM fact_marketwatch f
+  {" ".join(f"LEFT JOIN {t}_r ON f.{_FACT_KEYS[t]} = {t}_r.{key}" for t, key, _ in _DIMENSIONS_SQL)}
+)
+SELECT min(id) AS id, {", ".join(MARKET_WATCH.keyed_columns)} FROM pointed GROUP BY ALL
+"""
+
+
+def merge_equal_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge members that differ only by case or outer white space, publish; the cleaned fact."""
+    store, _ = new_store(spark, data_dir)
+    merge_and_publish(store)
+    return store.read().tables[MARKET_WATCH.fact]
