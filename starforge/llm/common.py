@@ -27,13 +27,35 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcasting when its row count is within ``rows``.
+#: Bytes that the column of varying width may add to that.
+BROADCAST_BYTES = 32_000_000
 
-    Meant for tables of a few fixed-width columns, where the count bounds the size.
-    Larger tables are joined by shuffling, with the same result.
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS, text: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcasting when its size is within bounds.
+
+    Meant for tables of a few fixed-width columns, where ``rows`` bounds the size, and of
+    one more, ``text``, whose bytes are added up.  Larger tables are joined by shuffling,
+    with the same result.
+    """
+    held = F.sum(F.octet_length(text)) if text else F.lit(0)
+    count, size = table.agg(F.count("*"), held).first()
+    return F.broadcast(table) if count <= rows and (size or 0) <= BROADCAST_BYTES else table
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Join every row with its class; ``classes`` has one row for each value of ``keys``.
+
+    ``size`` counts the rows of a class.  A class with over half a per cent of all rows would
+    fill one task of a shuffle.  There are fewer than 200 of them, so they are broadcast and
+    only the other rows are shuffled.
     """
-    return F.broadcast(table) if table.count() <= rows else table
+    total = classes.agg(F.sum(size)).first()[0] or 0
+    hot = classes.filter(F.col(size) * 200 > total)
+    if total < BROADCAST_ROWS or hot.isEmpty():
+        return rows.join(classes, keys)
+    rest = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(rest.join(classes, keys))
 
 
 def text_hash(text: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,13 @@ def _smallest(links: DataFrame) -> DataFrame:
 def _pointing_down(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node."""
     return links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def join_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the trees of ``root`` that the links left-right connect; roots are the smallest positions."""
+    while (apart := root[left] != root[right]).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(up := root[root], root):
+            root = up
+    return root

@@ -12,10 +12,13 @@ from starforge.llm.decontaminate import find_benchmark_leaks
 from starforge.llm import language, toxicity
 from starforge.llm.mixing import mix_sources
 from starforge.llm.passages import repeated_passages
+from starforge.llm.phrases import collocations
 from starforge.llm.simhash import near_duplicates
 from starforge.llm.token_counts import count_tokens, load_vocabulary
 from starforge.llm.url_rules import judge_urls
+from starforge.llm.vector_copies import near_duplicate_vectors
 from starforge.llm.vector_graph import nearest_neighbours
+from starforge.llm.whitening import whiten
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -101,3 +104,18 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     vectors = read(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates with its label, and the group they form."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's 32 leading components, without correlation and with variance one."""
+    return whiten(read(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most."""
+    return collocations(read(spark, data_dir, "documents"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.common import broadcast_if_small, stored
-from starforge.llm.components import connected_components
+from starforge.llm.components import connected_components, join_roots
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -124,7 +124,7 @@ def _spanning_forest(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     root = np.arange(len(codes))
     pairs = trie_pairs(codes, first, middle, np.where(across, middle, first), last, max_bits, 64 // (max_bits + 1))
     for left, right in pairs:
-        root = _merge(root, left, right)
+        root = join_roots(root, left, right)
     start = rows["start"].to_numpy().astype(np.uint64)
     plain = ((codes >> start) | (codes << ((np.uint64(64) - start) % np.uint64(64)))).view(np.int64)
     linked = root != np.arange(len(codes))
@@ -175,16 +175,6 @@ def _leaves(codes, a, a_end, b, b_end, max_bits) -> Iterator[tuple[np.ndarray, n
     yield left[near], right[near]
 
 
-def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the trees of ``root`` that the links left-right connect; roots are the smallest positions."""
-    while (apart := root[left] != root[right]).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(up := root[root], root):
-            root = up
-    return root
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's SimHash ``fingerprint`` and the near-duplicate component it is in.
 

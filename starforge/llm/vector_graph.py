@@ -121,7 +121,7 @@ class NeighbourGraph:
             to, back = to[~now], back[~now]
 
 
-def _usable(vector: str) -> Column:
+def usable_vector(vector: str) -> Column:
     """Whether a vector has a direction: numbers throughout, not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return finite & F.exists(vector, lambda x: x != 0)
@@ -158,7 +158,7 @@ def nearest_neighbours(
     """
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-        return rows.filter(F.col("id").isNotNull() & _usable("vector")).distinct()
+        return rows.filter(F.col("id").isNotNull() & usable_vector("vector")).distinct()
 
     ranked = usable(vectors).withColumn("nth", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
     points = stored(ranked.filter(F.col("nth") <= k + 1).select("id", "vector"), "vectors")
