@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Rows reach Python in batches of this many bytes, so that long texts don't fill its memory.
+BATCH_BYTES = 4_000_000
+
+
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings for the jobs that run inside; the earlier ones return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the shared scratch folder and read it back.
 
@@ -23,7 +43,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     columns they need.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -31,15 +52,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_BYTES = 32_000_000
 
 
-def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS, text: str | None = None) -> DataFrame:
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS, varying: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcasting when its size is within bounds.
 
     Meant for tables of a few fixed-width columns, where ``rows`` bounds the size, and of
-    one more, ``text``, whose bytes are added up.  Larger tables are joined by shuffling,
+    one more, whose bytes ``varying`` tells for each row.  Larger tables are joined by shuffling,
     with the same result.
     """
-    held = F.sum(F.octet_length(text)) if text else F.lit(0)
-    count, size = table.agg(F.count("*"), held).first()
+    count, size = table.agg(F.count("*"), F.sum(F.lit(0) if varying is None else varying)).first()
     return F.broadcast(table) if count <= rows and (size or 0) <= BROADCAST_BYTES else table
 
 
@@ -58,6 +78,14 @@ def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str], size: str
     return rows.join(F.broadcast(hot), keys).unionByName(rest.join(classes, keys))
 
 
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many leading underscores as it takes to differ from all columns of ``table``."""
+    taken = {column.lower() for column in table.columns}
+    while any(name.lower() in taken for name in names):
+        names = tuple(f"_{name}" for name in names)
+    return list(names)
+
+
 def text_hash(text: str) -> Column:
     """Tells apart rows that share a ``doc_id`` but not their text."""
     return F.xxhash64(F.col(text))

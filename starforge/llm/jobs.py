@@ -76,7 +76,10 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents of the training mix over domains, languages and sources."""
+    """Documents of the training mix over domains, languages and sources.
+
+    Adds ``domain`` and ``epochs``; columns of ``docs`` with these names are replaced.
+    """
     domain = F.when(F.col("source").isin(CRAWLED), "crawled").otherwise("curated")
     return mix_sources(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIX)
 

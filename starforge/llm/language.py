@@ -8,24 +8,23 @@ with another dictionary are marked as uncertain.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Documents of each language to learn from, about, and the characters taken of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 1_500, 300
-DICTIONARY_BYTES = 110_000
+#: Documents of each language to learn from, about; their whole texts make its dictionary.
+SAMPLE_DOCS = 150
 #: A text is compressed in blocks of this size, so that the dictionary matters throughout.
 BLOCK_BYTES = 2_048
 LEVEL = 9
 #: Share of its size that a text must save against the second-best language.
 MARGIN = 0.01
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Keeps letters, ASCII or not, and turns all else into spaces.
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -44,10 +43,10 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
     docs = docs.select("doc_id", "lang", "text").dropna()
     counts = docs.groupBy("lang").count()
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1e6 * sample_docs) / F.col("count")
-    sample = docs.join(F.broadcast(counts), "lang").filter(drawn).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    sample = docs.join(F.broadcast(counts), "lang").filter(drawn).select("lang", "text")
     sample = sample.distinct().toPandas().sort_values(["lang", "text"])
     parts = {lang: texts.sample(frac=1, random_state=7) for lang, texts in sample.groupby("lang")["text"]}
-    return {lang: b" ".join(map(_letters, texts))[:DICTIONARY_BYTES] for lang, texts in parts.items()}
+    return {lang: b" ".join(map(_letters, texts)) for lang, texts in parts.items()}
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:

@@ -16,11 +16,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import broadcast_if_small, stored, text_hash
+from starforge.llm.common import broadcast_if_small, stored, text_hash, unused_names
 
 MAX_EPOCHS = 4
-#: Leading bits of the order that are summed first, to find where a prefix ends.
-_BUCKET_BITS = 12
+#: Documents of a leaf that one task puts in order, about.
+_TASK_DOCUMENTS = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -60,6 +60,8 @@ def leaf_budgets(
     below = [_path(levels[:n]).alias(paths[n]) for n in range(1, len(paths))]
     supply = stored(supply.select("tokens", F.lit("[]").alias(paths[0]), *below), "leaf-tokens")
     named = [(json.dumps(list(k), ensure_ascii=False, separators=(",", ":")), float(v)) for k, v in weights.items()]
+    for n, path in enumerate(paths[1:], 1):  # nodes left out must not add to what their parent can hold
+        supply = supply.filter(~F.col(path).isin([name for name, weight in named if weight <= 0 and len(json.loads(name)) == n]))
     named = F.broadcast(spark.createDataFrame(named, "path string, weight double"))
     total = F.sum("tokens").cast("double")
     wanted = total if budget is None else F.least(total * max_epochs, F.lit(float(budget)))
@@ -68,7 +70,7 @@ def leaf_budgets(
         nodes = (
             supply.groupBy(F.col(parent).alias("parent"), F.col(path).alias("path"))
             .agg((total * max_epochs).alias("capacity"), F.sum("tokens").alias("tokens"))
-            .join(named, "path", "left").fillna(1.0, ["weight"]).filter("weight > 0")
+            .join(named, "path", "left").fillna(1.0, ["weight"])
             .join(above, "parent")
         )
         filled = _fill(nodes, Window.partitionBy("parent"))
@@ -93,7 +95,7 @@ def mix_sources(
 
     Null is a value like any other in the levels.  Documents without tokens follow the
     order like any other, but a leaf without any tokens gives none.  Rows that repeat both
-    ``doc_id`` and text are kept or left out together.
+    ``doc_id`` and text are kept or left out together.  A column named ``epochs`` is replaced.
     """
     key = docs.select("doc_id", text_hash("text").alias("text_hash"), _path(levels).alias("path"), *levels,
                       (word_count() if tokens is None else tokens).alias("tokens"))
@@ -103,10 +105,11 @@ def mix_sources(
     full = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
     leaves = stored(leaves.select("path", full.cast("int").alias("full"), (F.col("budget") - full * F.col("tokens")).alias("rest")), "leaf-budgets")
 
-    def order(hashed: str | Column) -> Column:
-        return F.xxhash64(F.lit(seed), "full", "doc_id", hashed)
+    def order(hashed: str | Column, full: str = "full") -> Column:
+        return F.xxhash64(F.lit(seed), full, "doc_id", hashed)
 
-    bucket = F.shiftright("order", 64 - _BUCKET_BITS)
+    # Leading bits of the order are summed first, to find where a prefix ends.
+    bucket = F.shiftright("order", 64 - max(12, (sizes.count() // _TASK_DOCUMENTS).bit_length()))
     ordered = sizes.join(broadcast_if_small(leaves), "path").select("path", "rest", "tokens", order("text_hash").alias("order")).withColumn("bucket", bucket)
     running = Window.partitionBy("path").orderBy("bucket")
     last = (
@@ -119,10 +122,11 @@ def mix_sources(
         .withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("path").orderBy("order")))
         .filter("upto > rest").groupBy("path").agg(F.min("order").alias("cutoff"))
     )
-    plan = stored(leaves.join(cutoffs, "path", "left").select(F.col("path").alias("leaf"), "full", "cutoff"), "mix")
-    epochs = F.col("full") + F.coalesce((order(text_hash("text")) < F.col("cutoff")).cast("int"), F.lit(0))
+    leaf, full, cutoff = unused_names(docs, "leaf", "full", "cutoff")
+    plan = stored(leaves.join(cutoffs, "path", "left").select(F.col("path").alias(leaf), F.col("full").alias(full), F.col("cutoff").alias(cutoff)), "mix")
+    epochs = F.col(full) + F.coalesce((order(text_hash("text"), full) < F.col(cutoff)).cast("int"), F.lit(0))
     columns = [c for c in docs.columns if c != "epochs"]
     return (
-        docs.select(columns).join(broadcast_if_small(plan), _path(levels) == F.col("leaf"))
+        docs.select(columns).join(broadcast_if_small(plan), _path(levels) == F.col(leaf))
         .select(*columns, epochs.alias("epochs")).filter("epochs > 0")
     )

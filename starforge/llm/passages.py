@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.common import BROADCAST_ROWS, broadcast_if_small, stored, text_hash
+from starforge.llm.common import BROADCAST_ROWS, broadcast_if_small, stored, text_hash, unused_names
 
 MIN_WORDS = 50
 #: Word positions of which one suffix is kept at least.
@@ -209,14 +209,15 @@ def drop_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     Options and special cases are those of :func:`repeated_passages`.  A text that was
     repeated as a whole is left empty.
     """
-    spans = stored(repeated_passages(docs, **options), "repeated-passages")
-    spans = spans.withColumnsRenamed({"doc_id": "span_id", "text_hash": "span_hash"})
-    same = docs["doc_id"].eqNullSafe(spans["span_id"]) & (text_hash("text") == spans["span_hash"])
+    of_id, of_text, cuts = unused_names(docs, "of_id", "of_text", "cuts")
+    spans = stored(repeated_passages(docs, **options).toDF(of_id, of_text, cuts), "repeated-passages")
+    same = docs["doc_id"].eqNullSafe(spans[of_id]) & (text_hash("text") == spans[of_text])
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([text if found is None else cut(text, found) for text, found in zip(texts, spans)], dtype=object)
 
     # Only texts with something to cut are sent to Python.
-    text = F.coalesce(without(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), "text")
-    return docs.join(broadcast_if_small(spans), same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    text = F.coalesce(without(F.when(F.col(cuts).isNotNull(), F.col("text")), cuts), "text")
+    spans = broadcast_if_small(spans, varying=16 * F.size(cuts))
+    return docs.join(spans, same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -10,13 +10,11 @@ and semi-join, over a relation that shrinks from step to step.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import broadcast_if_small, stored
+from starforge.llm.common import broadcast_if_small, settings, stored
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2_000
 #: Share of a phrase's occurrences, in per cent, that a longer phrase must cover to replace it.
@@ -43,28 +41,17 @@ def _lower(form: str) -> Column:
     return F.translate(form, string.ascii_uppercase, string.ascii_lowercase)
 
 
-@contextmanager
-def _joined_where_they_lie(spark: SparkSession) -> Iterator[None]:
-    """Let joins on text and position use tables that are already partitioned by text."""
-    setting = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(setting, "true")
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _longer(occurrences: DataFrame) -> DataFrame:
     """Occurrences of phrases one word longer: ``first`` and ``last`` are the phrases they consist of.
 
-    Both sides of the merge join read the same shuffle, by text.
+    Both sides of the merge join read the same shuffle, by text: the setting lets a join on
+    text and position use it as it is.
     """
     placed = occurrences.repartition("doc")
     here = placed.select("doc", F.col("at").alias("start"), F.col("id").alias("first")).hint("merge")
     after = placed.select("doc", (F.col("at") - 1).alias("start"), F.col("id").alias("last"))
     longer = here.join(after, ["doc", "start"]).select("doc", F.col("start").alias("at"), "first", "last")
-    with _joined_where_they_lie(occurrences.sparkSession):
+    with settings(occurrences.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
         return stored(longer, "phrase-occurrences")
 
 
@@ -86,7 +73,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     words = words.join(F.broadcast(totals), "lang").select("lang", "phrase", "n", F.array("a").alias("heads"), F.array("a").alias("tails"))
     levels = [_numbered(words, "frequent-words")]
     known = stored(forms.join(levels[0], ["lang", "phrase"]).select("lang", "form", "id"), "frequent-forms")
-    occurrences = _occurrences(docs).join(broadcast_if_small(known, text="form"), ["lang", "form"]).select("doc", "at", "id")
+    occurrences = _occurrences(docs).join(broadcast_if_small(known, varying=F.octet_length("form")), ["lang", "form"]).select("doc", "at", "id")
     while len(levels) < max_words:
         longer = _longer(occurrences)
         counts = longer.groupBy("first", "last").agg(F.count("*").alias("a")).filter(F.col("a") >= min_count)

@@ -18,6 +18,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE = "▁"
 _UNKNOWN_COST = 10.0
@@ -28,28 +29,44 @@ _REMEMBERED, _REMEMBERED_LENGTH = 400_000, 40
 @dataclass(frozen=True)
 class UnigramVocabulary:
     """Pieces with their scores.  With ``byte_fallback`` an unknown character makes a token per
-    byte; otherwise a run of unknown characters makes one token."""
+    byte; otherwise a run of unknown characters makes one token.  ``model`` holds the model file,
+    by whose rules texts are normalised first; without it only spaces are marked."""
 
     pieces: dict[str, float]
     byte_fallback: bool = True
+    model: bytes | None = None
+
+    def normaliser(self) -> Callable[[str], str]:
+        """Turns a text into what is split into pieces, spaces marked."""
+        if self.model is None:
+            return lambda text: SPACE + text.replace(" ", SPACE) if text else ""
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model).normalize
 
 
 def load_vocabulary(path: str) -> UnigramVocabulary:
-    """The scored pieces of a sentencepiece model file."""
+    """The scored pieces and the normalisation of a sentencepiece model file.
+
+    The scores of a unigram model are logarithms of probabilities.  Those of a BPE model only
+    rank its pieces, so a piece's probability is taken to fall with its rank, as words' do.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     plain = [n for n in ids if not (model.is_unknown(n) or model.is_control(n) or model.is_byte(n) or model.is_unused(n))]
-    return UnigramVocabulary({model.id_to_piece(n): model.get_score(n) for n in plain}, any(map(model.is_byte, ids)))
+    scores = {model.id_to_piece(n): model.get_score(n) for n in plain}
+    proto = ModelProto.FromString(model.serialized_model_proto())
+    if proto.trainer_spec.model_type == TrainerSpec.BPE:
+        scores = {piece: -math.log(rank) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 2)}
+    return UnigramVocabulary(scores, any(map(model.is_byte, ids)), proto.SerializeToString())
 
 
 def counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     """A function that counts a text's tokens.
 
-    Spaces become a visible mark, with one more before the text.  When no piece goes on with
+    Texts are normalised, which turns spaces into a visible mark.  When no piece goes on with
     a mark after another character, no token crosses the start of a word, so each word is
     counted by itself and remembered.
     """
-    pieces, fallback = vocabulary.pieces, vocabulary.byte_fallback
+    pieces, fallback, normal = vocabulary.pieces, vocabulary.byte_fallback, vocabulary.normaliser()
     automaton = ahocorasick.Automaton()
     for piece, score in pieces.items():
         automaton.add_word(piece, (len(piece), score))
@@ -83,13 +100,13 @@ def counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
         return counts[-1]
 
     if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or not fallback:
-        return lambda text: split(SPACE + text.replace(" ", SPACE)) if text else 0
+        return lambda text: split(normal(text))
 
     words, known = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), {}
 
     def count(text: str) -> int:
         total = 0
-        for word in words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
+        for word in words.findall(normal(text)):
             n = known.get(word)
             if n is None:
                 n = split(word)

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.common import broadcast_if_small, stored
@@ -29,9 +29,9 @@ THRESHOLD = 0.7
 WORD = re.compile(r"\w+")
 _STEMS = (4, 5)
 #: Words whose weights a task remembers.
-_REMEMBERED = 500_000
-_WINDOW = 24
-_WINDOWS = 3_000
+_REMEMBERED = 50_000
+#: Words in a window that the field learns from, and windows looked at in a gradient step.
+_WINDOW, _STEP_WINDOWS = 24, 3_000
 
 
 def _features(word: str) -> list[str]:
@@ -103,13 +103,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_docs:
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``.  The
     sample is drawn by a hash of ``doc_id``, and only it reaches Spark's driver.  Null
-    labels, ids and texts are left out.  Without examples of both classes every document
+    labels, ids and texts are left out; a document with both labels is toxic.  Without examples of both classes every document
     gets a low score.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)")
+    labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     counts = {row.label: row["count"] for row in labels.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, sample_docs / max(1, counts.get(1, 0))).otherwise(sample_docs / max(1, counts.get(0, 0)))
-    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     drawn = broadcast_if_small(stored(drawn, "labelled-sample"))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id").dropna().select("text", "label").toPandas().drop_duplicates("text")
     sample = sample.sort_values(["label", "text"])
@@ -155,14 +156,15 @@ def _fit_field(words: list[str], texts: list[np.ndarray], toxic: np.ndarray) ->
         windows.append(filled[use])
         marks.append(marked[use])
     windows, marks = np.concatenate(windows), np.concatenate(marks)
-    pick = np.random.default_rng(7).permutation(len(windows))[:_WINDOWS]
-    x, y = own[windows[pick]], marks[pick].astype(float)
-    real = (x[:, :, 0] >= 0).astype(float)
-    x = np.maximum(x, 0)
+    mixed = np.random.default_rng(7).permutation(len(windows))
     theta = np.r_[np.zeros(len(ids) + 1), -3.0, np.zeros(4)]  # weights (0: no feature), bias, steps
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, 121):
-        gradient = _gradient(theta, x, y, real) + 1e-3 * theta
+    steps = max(120, 2 * -(-len(mixed) // _STEP_WINDOWS))  # every window is seen twice or more
+    for step in range(1, steps + 1):
+        pick = mixed[:_STEP_WINDOWS]
+        mixed = np.roll(mixed, -_STEP_WINDOWS)
+        x = own[windows[pick]]
+        gradient = _gradient(theta, np.maximum(x, 0), marks[pick].astype(float), (x[:, :, 0] >= 0).astype(float)) + 1e-3 * theta
         gradient[0] = 0
         first, second = 0.9 * first + 0.1 * gradient, 0.98 * second + 0.02 * gradient**2
         theta -= 0.15 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.98**step)) + 1e-6)
@@ -215,14 +217,13 @@ def _toxic_words(model: SpanModel, weights: np.ndarray) -> tuple[float, np.ndarr
     return float(toxic.sum()), at[toxic >= 0.5]
 
 
-def score_documents(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score`` (0 to 1), ``toxic`` (score of ``threshold`` or more) and ``toxic_spans``.
+def toxicity(text: str, model: SpanModel) -> Column:
+    """The ``score`` (0 to 1) and ``toxic_spans`` of a text column, as a struct.
 
     ``toxic_spans`` lists the start and end offsets, in characters, of the likely toxic
     words.  Every text is read whole.  Null and empty texts have no toxic words and get
-    the lowest score.  Columns of ``docs`` with these names are replaced.
+    the lowest score.
     """
-    docs = docs.drop("score", "toxic", "toxic_spans")
 
     @F.pandas_udf("score double, toxic_spans array<array<int>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -245,7 +246,16 @@ def score_documents(docs: DataFrame, model: SpanModel, threshold: float = THRESH
                 spans.append([list(found[k]) for k in at])
             yield pd.DataFrame({"score": scores, "toxic_spans": spans})
 
-    judged = docs.withColumn("_judged", judge("text"))
+    return judge(text)
+
+
+def score_documents(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``score``, ``toxic`` (score of ``threshold`` or more) and ``toxic_spans`` to ``docs``.
+
+    See :func:`toxicity`.  Columns of ``docs`` with these names are replaced.
+    """
+    docs = docs.drop("score", "toxic", "toxic_spans")
+    judged = docs.withColumn("_judged", toxicity("text", model))
     return judged.select(
         *docs.columns, "_judged.score", (F.col("_judged.score") >= threshold).alias("toxic"), "_judged.toxic_spans"
     )

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.llm import language, toxicity
 from starforge.llm.decontaminate import drop_contaminated, find_benchmark_leaks
@@ -98,6 +99,73 @@ def test_mix_fills_shortages_from_siblings_first(spark):
     assert mix_sources(docs.limit(0), ["domain", "source"], {("a",): 1}).count() == 0
 
 
+def _shares(node, tree, weights, budget, epochs):
+    """Budgets of the leaves below a node, filling children up to what they hold."""
+    if node not in tree:
+        return {node: budget}
+
+    def holds(n):
+        return 0 if weights.get(n, 1) == 0 else tree["sizes"][n] * epochs if n not in tree else sum(map(holds, tree[n]))
+
+    open_children, given = [n for n in tree[node] if holds(n)], {}
+    while open_children:
+        rate = (budget - sum(given.values())) / sum(weights.get(n, 1) for n in open_children)
+        short = [n for n in open_children if holds(n) <= rate * weights.get(n, 1)]
+        given |= {n: holds(n) for n in short} if short else {n: rate * weights.get(n, 1) for n in open_children}
+        open_children = [n for n in open_children if short and n not in short]
+    return {leaf: b for n, share in given.items() for leaf, b in _shares(n, tree, weights, share, epochs).items()}
+
+
+def test_mix_equals_brute_force_and_weight_zero_loses_no_budget(spark):
+    rng = random.Random(9)
+    rows = [(n, " w" * rng.randrange(12), rng.choice("ab"), rng.choice("xyz")) for n in range(600)]
+    names = "doc_id long, text string, domain string, source string"
+    frame = spark.createDataFrame([(*r, "full", "leaf", 7) for r in rows], names + ", full string, leaf string, cutoff int")
+    weights, budget = {("a",): 3, ("b",): 1, ("a", "x"): 0, ("a", "y"): 2}, 3_000
+    found = mix_sources(frame, ["domain", "source"], weights, budget=budget, max_epochs=3, seed=4)
+    assert found.columns == [*frame.columns, "epochs"] and found.filter("full != 'full' or leaf != 'leaf' or cutoff != 7").isEmpty()
+    tree = {(): [("a",), ("b",)], ("a",): [("a", c) for c in "xyz"], ("b",): [("b", c) for c in "xyz"], "sizes": {}}
+    for _, text, *path in rows:
+        tree["sizes"][tuple(path)] = tree["sizes"].get(tuple(path), 0) + text.count("w")
+    want = {}
+    for leaf, share in _shares((), tree, weights, budget, 3).items():
+        full, rest = divmod(share + 1e-6, tree["sizes"][leaf])
+        own = frame.filter((F.col("domain") == leaf[0]) & (F.col("source") == leaf[1]))
+        order = F.xxhash64(F.lit(4), F.lit(int(full)), "doc_id", F.xxhash64("text"))
+        fits = True
+        for doc, text in own.select("doc_id", "text").orderBy(order).collect():
+            rest -= text.count("w")
+            fits = fits and rest >= 0
+            want[doc] = int(full) + fits
+    assert {r.doc_id: r.epochs for r in found.collect()} == {doc: epochs for doc, epochs in want.items() if epochs}
+    used = found.selectExpr("sum(epochs * (length(text) div 2)) as tokens").first().tokens
+    assert budget - 60 < used <= budget
+
+
+def test_near_fingerprints_link_as_in_brute_force(spark, monkeypatch):
+    import numpy as np
+
+    from starforge.llm import simhash
+    from starforge.llm.components import connected_components
+
+    rng = random.Random(11)
+    codes = {rng.getrandbits(64) for _ in range(300)} | {rng.getrandbits(20) for _ in range(500)}
+    codes |= {code ^ sum(1 << rng.randrange(64) for _ in range(rng.randrange(5))) & (2**64 - 1) for code in list(codes)}
+    codes = np.array(sorted(code & (2**64 - 1) for code in codes), np.uint64)
+    near = np.bitwise_count(codes[:, None] ^ codes) <= 3
+    group = np.arange(len(codes))
+    while (lower := np.where(near, group, len(codes)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    want = {frozenset(codes[group == root].view(np.int64).tolist()) for root in set(group.tolist())}
+    frame = spark.createDataFrame([(code,) for code in codes.view(np.int64).tolist()], "fingerprint long")
+    for task_rows in (simhash.TASK_ROWS, 100):  # the second splits large buckets
+        monkeypatch.setattr(simhash, "TASK_ROWS", task_rows)
+        groups = {}
+        for node, root in connected_components(simhash.fingerprint_links(frame)).collect():
+            groups.setdefault(root, {root}).add(node)
+        assert set(map(frozenset, groups.values())) == {group for group in want if len(group) > 1}
+
+
 def test_toxicity_and_language_on_held_out_documents(spark):
     # The toxic words are made up for this test.
     docs = [(n, _text(n, 60) + (" vile grobnik, and vile zmarg!" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(400)]
@@ -112,9 +180,9 @@ def test_toxicity_and_language_on_held_out_documents(spark):
     spoken = {"aa": "lorum ipsa dolor wen kata", "bb": "thing ought weather phrase knight"}
     rng = random.Random(5)
     texts = [(n, lang, " ".join(rng.choices(spoken[lang].split(), k=20))) for n, lang in enumerate(["aa", "bb"] * 50)]
-    frame = spark.createDataFrame(texts + [(100, None, None), (101, "aa", "12 !")], "doc_id long, lang string, text string")
+    frame = spark.createDataFrame(texts + [(100, None, None), (101, "aa", "12 !"), (102, "bb", "½ ²")], "doc_id long, lang string, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(frame, language.train(frame.filter("doc_id < 60"))).collect()}
-    assert found == {n: lang for n, lang, _ in texts} | {100: "und", 101: "und"}
+    assert found == {n: lang for n, lang, _ in texts} | {100: "und", 101: "und", 102: "und"}
 
 
 @pytest.mark.parametrize("text", ["", "a b", "a b c d", "A\u00a0B c\x0bD\n" * 9])

@@ -3,10 +3,12 @@
 import io
 
 import numpy as np
+import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer, models
 
 from starforge.llm.archives import convert_archives, parse_arc, read_arc, read_warc, sha1
-from starforge.llm.token_counts import UnigramVocabulary, count_tokens, counter
+from starforge.llm.token_counts import UnigramVocabulary, count_tokens, counter, load_vocabulary
 from starforge.llm.vector_graph import nearest_neighbours
 from starforge.session import scratch_path
 
@@ -67,3 +69,21 @@ def test_counts_equal_the_tokenizer(spark):
     frame = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
     assert [r.tokens for r in count_tokens(frame, UnigramVocabulary(pieces)).collect()][-1] == 0
     assert counter(UnigramVocabulary(pieces))("é") == 3  # the mark and two bytes
+
+
+def test_counts_equal_a_model_that_normalises(tmp_path):
+    texts = ["abc cab\n\nbad  cab ", " e\u0301 é \ufb01 ab\tabc", "　ab", "\n", " ", "", "▁a", "½ ab", "abc " * 5_000, "x" * 300]
+    for fallback in (False, True):
+        model = ModelProto()
+        model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, fallback
+        rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", remove_extra_whitespaces=True, add_dummy_prefix=True)
+        model.normalizer_spec.CopyFrom(ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec)
+        plain = {"▁": -2.1, "a": -3.3, "b": -3.1, "c": -3.7, "ab": -4.2, "▁ab": -4.9, "▁abc": -6.3, "é": -7.0, "fi": -6.1, "d": -5.2, "ca": -5.9}
+        pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((piece, score, 1) for piece, score in plain.items())]
+        pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256) if fallback]
+        for piece, score, kind in pieces:
+            model.pieces.add(piece=piece, score=score, type=kind)
+        path = tmp_path / f"{fallback}.model"
+        path.write_bytes(model.SerializeToString())
+        count, tokenizer = counter(load_vocabulary(str(path))), sentencepiece.SentencePieceProcessor(model_file=str(path))
+        assert [count(text) for text in texts] == [len(tokenizer.encode(text)) for text in texts]
