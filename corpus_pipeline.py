@@ -21,7 +21,7 @@ from starforge.llm.simhash import drop_near_duplicates
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones finds toxic."""
     model = toxicity.train(docs, read(spark, data_dir, "labels"))
-    return toxicity.score_documents(docs, model).filter("not toxic").select(docs.columns)
+    return docs.filter(toxicity.toxicity("text", model)["score"] < toxicity.THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
