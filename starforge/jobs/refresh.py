@@ -7,16 +7,19 @@ publishes what it computes next to it.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.staging import clean_measure_sql
-from starforge.jobs.warehouse import DENORMALIZED_MARKET_WATCH_SQL
+from starforge.jobs.warehouse import DENORMALIZED_MARKET_WATCH_SQL, market_watch_sql
 from starforge.operators.warehouse import denormalize
 from starforge.plans.cleanup import merge_and_publish
 from starforge.plans.refresh import refresh_and_publish, refresh_warehouse, replay_periods
+from starforge.plans.restate import restate_period
+from starforge.plans.versions import version_changes
 from starforge.schema import MARKET_WATCH, MEASURES, NATURAL_COLUMNS
 from starforge.session import scratch_path, table_path
 from starforge.sources.store import WarehouseStore
@@ -183,7 +186,7 @@ def refresh_two_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = new_store(spark, data_dir)
     split = F.lit(TWO_BATCH_SPLIT_DATE).cast("date")
     replay_periods(read_staging(spark, data_dir), store,
-                   lambda df: F.when(F.col("loaddate") <= split, 0).otherwise(1), label="batch")
+                   lambda df: F.when(F.col("loaddate") <= split, 0).otherwise(1), label="batch", at_once=1)
     return store.read().tables[MARKET_WATCH.fact]
 
 
@@ -250,3 +253,45 @@ def merge_equal_members(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = new_store(spark, data_dir)
     merge_and_publish(store)
     return store.read().tables[MARKET_WATCH.fact]
+
+
+#: The period that ``restate_load_period`` restates.
+RESTATED = (date(2024, 1, 2), date(2024, 3, 29))
+
+
+def _restated_sql() -> str:
+    """Facts outside the period, those in it that equal an observation, and the missing observations."""
+    equal = " AND ".join(f"m.{c} IS NOT DISTINCT FROM o.{c}" for c in NATURAL_COLUMNS)
+    inside = f"BETWEEN DATE '{RESTATED[0]}' AND DATE '{RESTATED[1]}'"
+    joins = "\n".join(
+        f"LEFT JOIN {t}_k ON " + " AND ".join(f"o.{c} IS NOT DISTINCT FROM {t}_k.{c}" for c in cols) for t, _, cols in _DIMENSIONS_SQL
+    )
+    keys = ", ".join(f"{t}_k.{key} AS {_FACT_KEYS[t]}" for t, key, _ in _DIMENSIONS_SQL if t != "dim_date")
+    return f"""
+WITH {_OBS_SQL.format(batch_filter=f"AND CAST(loaddatetime AS DATE) {inside}", period="0")},
+{", ".join(_dim_sql(t, k, c, t) for t, k, c in _DIMENSIONS_SQL)}, mw AS ({market_watch_sql("id")})
+SELECT f.* FROM fact_marketwatch f JOIN mw m ON m.id = f.id
+WHERE m.loaddate IS NULL OR m.loaddate NOT {inside} OR EXISTS (SELECT 1 FROM obs o WHERE {equal})
+UNION ALL
+SELECT (SELECT max(id) FROM fact_marketwatch) + row_number() OVER (ORDER BY o.first_id), {keys}, o.marketcap,
+       {", ".join("o." + m for m in MEASURES)}, dim_date_k.date_key
+FROM obs o {joins}
+WHERE NOT EXISTS (SELECT 1 FROM mw m WHERE {equal})
+"""
+
+
+RESTATE_LOAD_PERIOD_SQL = _restated_sql()
+
+
+def restate_load_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the facts of the first quarter by what staging holds for it, publish; the new fact."""
+    store, _ = new_store(spark, data_dir)
+    restate_period(read_staging(spark, data_dir), store, *RESTATED)
+    return store.read().tables[MARKET_WATCH.fact]
+
+
+def warehouse_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that a full refresh followed by a merge of equal members changed."""
+    store, given = new_store(spark, data_dir)
+    refresh_and_publish(read_staging(spark, data_dir), store)
+    return version_changes(store, given, merge_and_publish(store))

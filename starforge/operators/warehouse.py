@@ -287,6 +287,7 @@ class DimensionMerge:
     high: dict[str, int | None]
     shared: set[str]
     new_counts: dict[str, int] = field(default_factory=dict)
+    cached: list[DataFrame] = field(default_factory=list)  # to be released once nobody reads the tables
 
 
 def existing_stats(previous: Warehouse, star: StarSchema = MARKET_WATCH) -> dict[str, dict]:
@@ -398,4 +399,4 @@ def merge_dimensions(obs: DataFrame, previous: Warehouse, star: StarSchema = MAR
         if stats[d.table]["v"] < stats[d.table]["n"]:
             shared.add(d.table)
     new_counts = {d.table: counts.get(i, 0) for i, d in enumerate(dims)}
-    return DimensionMerge(merged, added, rows, high, shared, new_counts)
+    return DimensionMerge(merged, added, rows, high, shared, new_counts, [] if numbered is None else [numbered])

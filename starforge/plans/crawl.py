@@ -72,10 +72,10 @@ class CrawlResult:
     quarantine: DataFrame  # page_id, row_pos, reason
 
 
-def crawl_rows(pages: DataFrame, start: int, known_pages: DataFrame | None = None) -> CrawlResult:
+def crawl_rows(pages: DataFrame, start: int, known_rows: DataFrame | None = None) -> CrawlResult:
     """Accepted rows stamped with ids from ``start``, and the quarantined rows.
 
-    Accepted rows of ``known_pages`` (distinct page ids) are left out and take no ids.
+    Accepted rows among ``known_rows`` (page id and row position) are left out and take no ids.
     """
     fields = extract_listing(pages)
     fields = fields.withColumn(
@@ -84,8 +84,8 @@ def crawl_rows(pages: DataFrame, start: int, known_pages: DataFrame | None = Non
         .otherwise(F.col("reason")),
     ).select(*_EXTRACTED).checkpoint()
     accepted = fields.where(F.col("reason").isNull())
-    if known_pages is not None:
-        accepted = accepted.join(known_pages, "page_id", "left_anti")
+    if known_rows is not None:
+        accepted = accepted.join(known_rows, ["page_id", "row_pos"], "left_anti")
     stamped = stamp_rows(accepted, start)
     rows = stamped.select("page_id", "row_pos", *STAGING_COLUMNS)
     quarantine = fields.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
@@ -114,16 +114,16 @@ def crawl_to_staging(pages: DataFrame, staging_path: str, quarantine_path: str,
     appended, with page id and row position.
 
     All accepted rows are stored by one write, along with the pages they come from, and the
-    quarantine by another.  Each skips what it holds already by page, so a run that
-    stopped anywhere can be repeated: it appends what is missing and nothing twice.  Equal
-    rows of different pages all stay.
+    quarantine by another.  Each skips the rows it holds already, by page and position.  A
+    run that stopped anywhere can be repeated, even where part of a page was stored: it appends
+    what is missing and nothing twice.  Equal rows of different pages all stay.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
     days = [r[0] for r in pages.select(load_date("fetched_at")).distinct().dropna().collect()]
     stored = read_crawled_rows(spark, staging_path, days)
     start = max(next_staging_id(read_staging_store(spark, staging_path)), first_id)
-    result = crawl_rows(pages, start, None if stored is None else stored.select("page_id").distinct())
+    result = crawl_rows(pages, start, None if stored is None else stored.select("page_id", "row_pos"))
     append_staging(result.rows, staging_path, CRAWLED_SCHEMA)
 
     quarantine = result.quarantine

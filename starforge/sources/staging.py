@@ -26,7 +26,8 @@ def append_staging(df: DataFrame, path: str, schema: T.StructType = STAGING_SCHE
     """Append staging rows, repeats kept, into ``loaddate`` partitions.
 
     Only new files are written (a NULL load time lands in Spark's default
-    partition); the job commits all of them or none.
+    partition).  Files appear one by one when the job commits, so a stop can leave some
+    of them: whoever repeats an append must look for the rows already there.
     """
     rows = conform(df, schema).withColumn(PARTITION, load_date("loaddatetime"))
     # Rebalance on the partition column: few files per day, and adaptive

@@ -69,6 +69,11 @@ class WarehouseStore:
         except AnalysisException:
             return None
 
+    def labels(self) -> set[str]:
+        """The labels of all complete versions."""
+        log = self.log()
+        return set() if log is None else {row.label for row in log.select("label").distinct().collect()}
+
     def latest(self, label_prefix: str | None = None) -> dict | None:
         """The newest complete version's log row as a dict (optionally by label prefix)."""
         log = self.log()
@@ -80,8 +85,12 @@ class WarehouseStore:
         return row[0].asDict() if row else None
 
     def _read_segment(self, name: str, segment: str | dict) -> DataFrame:
-        """One folder of a table: a path, or a period-partitioned folder read up to a period."""
+        """One folder of a table: a path, a period-partitioned folder read up to a period,
+        or another segment without the rows that a later folder replaces."""
         schema = table_schema(name, self.star)
+        if isinstance(segment, dict) and "replaced" in segment:
+            column = F.col(segment["column"])  # the partition column, so replaced partitions aren't read
+            return self._read_segment(name, segment["segment"]).where(column.isNull() | ~column.isin(segment["replaced"]))
         if isinstance(segment, str):
             return conform(self.spark.read.schema(schema).parquet(segment), schema)
         df = self.spark.read.parquet(segment["path"])
@@ -115,27 +124,20 @@ class WarehouseStore:
         tables = {} if base is None else json.loads(base["manifest"])
         return {k: list(v) for k, v in tables.items() if k != REJECTS}
 
-    def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool) -> dict:
-        return self._commit_many([(manifest, label, high_keys)], checked)[0]
-
-    def _commit_many(self, entries: Sequence[tuple[dict, str, Mapping[str, int | None]]], checked: bool) -> list[dict]:
-        """Append log rows for complete versions, numbered after the newest one, in one write."""
-        last = self.latest()
-        first = 0 if last is None else last["version"] + 1
-        now = datetime.now()
-        rows = [
-            {
-                "version": first + i,
-                "label": label,
-                "committed_at": now,
-                "manifest": json.dumps(manifest, sort_keys=True),
-                "high_keys": json.dumps(dict(keys), sort_keys=True),
-                "checked": checked,
-            }
-            for i, (manifest, label, keys) in enumerate(entries)
-        ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return rows
+    def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool,
+                last: dict | None = None) -> dict:
+        """Append the log row of a complete version, numbered after ``last`` (default: the newest one)."""
+        last = self.latest() if last is None else last
+        row = {
+            "version": 0 if last is None else last["version"] + 1,
+            "label": label,
+            "committed_at": datetime.now(),
+            "manifest": json.dumps(manifest, sort_keys=True),
+            "high_keys": json.dumps(dict(high_keys), sort_keys=True),
+            "checked": checked,
+        }
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return row
 
     def _write(self, df: DataFrame, name: str, path: str, extra_partition: str | None = None) -> None:
         parts = [c for c in (extra_partition, self.partition_by.get(name)) if c]
@@ -188,6 +190,19 @@ class WarehouseStore:
         keys.update(high_keys or {})
         return self._commit(manifest, label, keys, checked)
 
+    def publish_restated(self, append: Mapping[str, DataFrame], column: str, values: Sequence, rows: DataFrame, *,
+                         base: dict, label: str, high_keys: Mapping[str, int | None], checked: bool = False) -> dict:
+        """Write a version in which ``rows`` are all the fact's rows with ``column`` among ``values``.
+
+        The fact's other rows stay in their folders, which the new version reads without the
+        replaced partitions; ``base`` goes on reading them whole.  ``append`` adds rows to
+        other tables, as in :meth:`publish`.
+        """
+        manifest, fact = self._base_manifest(base), self.star.fact
+        kept = [{"segment": segment, "column": column, "replaced": list(values)} for segment in manifest[fact]]
+        restated = {**base, "manifest": json.dumps({**manifest, fact: kept})}
+        return self.publish({}, {**append, fact: rows}, base=restated, label=label, high_keys=high_keys, checked=checked)
+
     def publish_series(
         self,
         append: Mapping[str, DataFrame],
@@ -202,10 +217,9 @@ class WarehouseStore:
         """Publish one version per period, each adding the rows of periods up to it.
 
         Each table's added rows are written once, partitioned by ``period_col``;
-        then a version per period is logged, in order and in one log write,
-        listing the base folders plus the period folders up to that period.
-        A stop before the log write publishes none of them; a rerun computes the
-        same rows again.
+        then one version after another is logged, listing the base folders plus
+        the period folders up to its period.  After a stop the versions logged so
+        far stay, complete, and the next run goes on from the last of them.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         schemas = {name: table_schema(name, self.star) for name in append}
@@ -219,7 +233,7 @@ class WarehouseStore:
             present[name] = {r[0] for r in written.collect()}
         manifest = self._base_manifest(base)
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")
-        entries = []
+        versions, last = [], self.latest()
         started = {name: False for name in append}
         for i, p in enumerate(periods):
             version = {k: list(v) for k, v in manifest.items()}
@@ -231,9 +245,9 @@ class WarehouseStore:
                     version[name] = [*version.get(name, []), segment]
             if high_keys_by_period is not None:
                 keys.update(high_keys_by_period[i])
-            entries.append((version, f"{label}:{p}", dict(keys)))
-        # All periods' data is written; their versions become visible together, in order.
-        return self._commit_many(entries, checked)
+            last = self._commit(version, f"{label}:{p}", keys, checked, last)
+            versions.append(last)
+        return versions
 
     def compact(self, tables: Sequence[str] | None = None, label: str = "compact") -> dict:
         """Publish the newest version again with each table rewritten as one folder.

@@ -5,15 +5,19 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.jobs.refresh import new_store
+from starforge.plans.cleanup import merge_and_publish
 from starforge.plans.crawl import crawl_to_staging
 from starforge.plans.refresh import refresh_and_publish, replay_periods
-from starforge.sources.staging import append_staging, read_crawled_rows, read_staging_store
+from starforge.plans.restate import restate_period
+from starforge.plans.versions import table_changes, version_changes
+from starforge.sources.staging import CRAWLED_SCHEMA, append_staging, read_crawled_rows, read_staging_store
 from starforge.sources.tables import read_pages, read_staging
 from starforge.streaming.ingest import start_page_ingest
 
@@ -50,6 +54,19 @@ def test_crawl_stopped_between_its_writes_completes_when_repeated(spark, sf_smal
         assert spark.read.parquet(f"{root}/quarantine").count() == rejected > 0
 
 
+def test_a_page_stored_in_part_is_completed(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="crawl-")
+    pages = read_pages(spark, sf_small)
+    whole = crawl_to_staging(pages, f"{root}/whole", f"{root}/whole-quarantine")
+    part = whole.where("row_pos % 3 = 1 or page_id % 5 = 0")  # what a stopped append might leave
+    append_staging(part, f"{root}/staging", CRAWLED_SCHEMA)
+    for _ in range(2):
+        crawl_to_staging(pages, f"{root}/staging", f"{root}/quarantine")
+        stored = read_crawled_rows(spark, f"{root}/staging")
+        assert_frames_equal(stored.drop("id"), whole.drop("id"))
+        assert stored.select("id").distinct().count() == whole.count() > part.count() > 0
+
+
 def test_equal_rows_of_two_pages_stay_in_one_run_or_two(spark, sf_small):
     root = tempfile.mkdtemp(prefix="crawl-")
     pages = read_pages(spark, sf_small)
@@ -114,6 +131,68 @@ def test_replay_rerun_resumes_after_last_published_period(spark, sf_small):
     assert store.read().tables["fact_marketwatch"].count() == n
 
 
+def test_a_stopped_replay_continues_with_the_keys_of_an_uninterrupted_one(spark, sf_small):
+    staging, by_day = read_staging(spark, sf_small), lambda df: F.col("loaddate")
+    stopped, whole = new_store(spark, sf_small)[0], new_store(spark, sf_small)[0]
+    versions = replay_periods(staging, whole, by_day, label="day", at_once=7)
+    commit, days = stopped._commit, []
+
+    def stop_after_ten(*args):
+        if len(days) == 10:
+            raise InterruptedError
+        days.append(args[1])
+        return commit(*args)
+
+    stopped._commit = stop_after_ten
+    with pytest.raises(InterruptedError):
+        replay_periods(staging, stopped, by_day, label="day", at_once=7)
+    stopped._commit = commit
+    assert stopped.latest()["label"] == days[-1] == versions[9]["label"]
+    rest = replay_periods(staging, stopped, by_day, label="day")
+    assert [v["label"] for v in rest] == [v["label"] for v in versions[10:]]
+    for one, other in ((stopped.latest(), whole.latest()), (rest[0], versions[10])):
+        for name, table in stopped.read(one).tables.items():
+            assert_frames_equal(table, whole.read(other)[name])
+
+
+def test_restating_again_changes_nothing_and_keeps_the_version_before(spark, sf_small):
+    store, given = new_store(spark, sf_small)
+    fact = store.read(given)["fact_marketwatch"]
+    wrong = fact.limit(50).withColumn("id", F.col("id") + 10**7).withColumn("marketcap", F.lit("made up"))
+    base = store.publish({}, {"fact_marketwatch": wrong}, base=given)
+    period = date(2023, 10, 1), date(2024, 3, 31)
+    first = restate_period(read_staging(spark, sf_small), store, *period)
+    assert store.read(first)["fact_marketwatch"].where("marketcap = 'made up'").isEmpty()
+    assert store.read(base)["fact_marketwatch"].count() == fact.count() + wrong.count()
+    second = restate_period(read_staging(spark, sf_small), store, *period)
+    assert version_changes(store, first, second).isEmpty() and version_changes(store, base, base).isEmpty()
+    changes = version_changes(store, base, first).where("table_name = 'fact_marketwatch'")
+    assert changes.where("change = 'removed' and key_value >= 10000000").count() == wrong.count()
+
+
+def test_changes_turn_the_older_version_into_the_newer(spark, sf_small):
+    store, given = new_store(spark, sf_small)
+    refresh_and_publish(read_staging(spark, sf_small), store)
+    new = merge_and_publish(store)
+    changes = version_changes(store, given, new).cache()
+    assert {r.change for r in changes.select("change").distinct().collect()} >= {"added", "removed"}
+    for table, key in ({d.table: d.key for d in store.star.dimensions} | {store.star.fact: "id"}).items():
+        own = changes.where(F.col("table_name") == table)
+        before, after = store.read(given)[table], store.read(new)[table]
+        gone = own.where("change != 'added'").select(F.col("key_value").alias(key))
+        come = own.where("change != 'removed'").select(F.col("key_value").alias(key))
+        replayed = before.join(gone, key, "left_anti").unionByName(after.join(come, key, "left_semi"))
+        assert_frames_equal(replayed.select(after.columns), after)
+
+
+def test_changes_name_the_columns_that_differ(spark):
+    names = "k long, a string, b double"
+    old = spark.createDataFrame([(1, "x", None), (2, None, 1.0), (3, "z", 2.0), (4, "w", 0.5)], names)
+    new = spark.createDataFrame([(1, "x", None), (2, "", 1.5), (3, "Z", 2.0), (5, "w", 0.5)], names)
+    found = {tuple(r[:2]): r.changed_columns for r in table_changes(old, new, "k").collect()}
+    assert found == {(2, "changed"): ["a", "b"], (3, "changed"): ["a"], (4, "removed"): None, (5, "added"): None}
+
+
 def test_rerun_micro_batch_publishes_nothing_more(spark, sf_small):
     from starforge.streaming.refresh import refresh_batch
 
