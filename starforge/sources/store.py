@@ -124,20 +124,27 @@ class WarehouseStore:
         tables = {} if base is None else json.loads(base["manifest"])
         return {k: list(v) for k, v in tables.items() if k != REJECTS}
 
-    def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool,
-                last: dict | None = None) -> dict:
-        """Append the log row of a complete version, numbered after ``last`` (default: the newest one)."""
-        last = self.latest() if last is None else last
-        row = {
-            "version": 0 if last is None else last["version"] + 1,
-            "label": label,
-            "committed_at": datetime.now(),
-            "manifest": json.dumps(manifest, sort_keys=True),
-            "high_keys": json.dumps(dict(high_keys), sort_keys=True),
-            "checked": checked,
-        }
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return row
+    def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool) -> dict:
+        return self._commit_many([(manifest, label, high_keys)], checked)[0]
+
+    def _commit_many(self, entries: Sequence[tuple[dict, str, Mapping[str, int | None]]], checked: bool) -> list[dict]:
+        """Append log rows for complete versions, numbered after the newest one, in one write."""
+        last = self.latest()
+        first = 0 if last is None else last["version"] + 1
+        now = datetime.now()
+        rows = [
+            {
+                "version": first + i,
+                "label": label,
+                "committed_at": now,
+                "manifest": json.dumps(manifest, sort_keys=True),
+                "high_keys": json.dumps(dict(keys), sort_keys=True),
+                "checked": checked,
+            }
+            for i, (manifest, label, keys) in enumerate(entries)
+        ]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return rows
 
     def _write(self, df: DataFrame, name: str, path: str, extra_partition: str | None = None) -> None:
         parts = [c for c in (extra_partition, self.partition_by.get(name)) if c]
@@ -217,9 +224,10 @@ class WarehouseStore:
         """Publish one version per period, each adding the rows of periods up to it.
 
         Each table's added rows are written once, partitioned by ``period_col``;
-        then one version after another is logged, listing the base folders plus
-        the period folders up to its period.  After a stop the versions logged so
-        far stay, complete, and the next run goes on from the last of them.
+        then a version per period is logged, in order and in one log write,
+        listing the base folders plus the period folders up to that period.
+        A stop before the log write publishes none of them; a rerun computes the
+        same rows again.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         schemas = {name: table_schema(name, self.star) for name in append}
@@ -233,7 +241,7 @@ class WarehouseStore:
             present[name] = {r[0] for r in written.collect()}
         manifest = self._base_manifest(base)
         keys = {} if base is None else json.loads(base["high_keys"] or "{}")
-        versions, last = [], self.latest()
+        entries = []
         started = {name: False for name in append}
         for i, p in enumerate(periods):
             version = {k: list(v) for k, v in manifest.items()}
@@ -245,9 +253,9 @@ class WarehouseStore:
                     version[name] = [*version.get(name, []), segment]
             if high_keys_by_period is not None:
                 keys.update(high_keys_by_period[i])
-            last = self._commit(version, f"{label}:{p}", keys, checked, last)
-            versions.append(last)
-        return versions
+            entries.append((version, f"{label}:{p}", dict(keys)))
+        # All periods' data is written; their versions become visible together, in order.
+        return self._commit_many(entries, checked)
 
     def compact(self, tables: Sequence[str] | None = None, label: str = "compact") -> dict:
         """Publish the newest version again with each table rewritten as one folder.

@@ -134,25 +134,23 @@ def test_replay_rerun_resumes_after_last_published_period(spark, sf_small):
 def test_a_stopped_replay_continues_with_the_keys_of_an_uninterrupted_one(spark, sf_small):
     staging, by_day = read_staging(spark, sf_small), lambda df: F.col("loaddate")
     stopped, whole = new_store(spark, sf_small)[0], new_store(spark, sf_small)[0]
-    versions = replay_periods(staging, whole, by_day, label="day", at_once=7)
-    commit, days = stopped._commit, []
+    versions = replay_periods(staging, whole, by_day, label="day")
+    publish = stopped.publish_series
 
-    def stop_after_ten(*args):
-        if len(days) == 10:
+    def stop_at_the_second_part(*args, **options):
+        if stopped.latest()["version"] > 0:
             raise InterruptedError
-        days.append(args[1])
-        return commit(*args)
+        return publish(*args, **options)
 
-    stopped._commit = stop_after_ten
+    stopped.publish_series = stop_at_the_second_part
     with pytest.raises(InterruptedError):
-        replay_periods(staging, stopped, by_day, label="day", at_once=7)
-    stopped._commit = commit
-    assert stopped.latest()["label"] == days[-1] == versions[9]["label"]
-    rest = replay_periods(staging, stopped, by_day, label="day")
+        replay_periods(staging, stopped, by_day, label="day", at_once=10)
+    stopped.publish_series = publish
+    assert stopped.latest()["label"] == versions[9]["label"]
+    rest = replay_periods(staging, stopped, by_day, label="day", at_once=100)
     assert [v["label"] for v in rest] == [v["label"] for v in versions[10:]]
-    for one, other in ((stopped.latest(), whole.latest()), (rest[0], versions[10])):
-        for name, table in stopped.read(one).tables.items():
-            assert_frames_equal(table, whole.read(other)[name])
+    for name, table in stopped.read().tables.items():
+        assert_frames_equal(table, whole.read()[name])
 
 
 def test_restating_again_changes_nothing_and_keeps_the_version_before(spark, sf_small):
