@@ -1,13 +1,15 @@
 """Neighbour search, archive conversion and token counts, on rows made up here."""
 
+import gzip
 import io
+import re
 
 import numpy as np
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer, models
 
-from starforge.llm.archives import convert_archives, parse_arc, read_arc, read_warc, sha1
+from starforge.llm.archives import convert_archives, name_revisited, parse_arc, parse_warc, read_arc, read_warc, sha1
 from starforge.llm.token_counts import UnigramVocabulary, count_tokens, counter, load_vocabulary
 from starforge.llm.vector_graph import nearest_neighbours
 from starforge.session import scratch_path
@@ -59,6 +61,34 @@ def test_both_archive_versions_survive_the_round_trip(spark, tmp_path):
     assert set(merged["refers_to"].dropna()) <= set(kept["record_id"])
 
 
+def test_each_record_stands_by_itself_and_keeps_its_type(spark, tmp_path):
+    # Made up for this test: the answer of a name server, a long page and its copy.
+    answer, page = b"20200102030405\na.example. 300 IN A 192.0.2.7\n", b"HTTP/1.1 200 OK\r\n\r\n" + b"long " * 4_000_000
+    blocks = [("dns:a.example", "text/dns", answer), ("http://a/", "text/html", page), ("http://b/", "text/html", page)]
+    lines = [f"{url} 192.0.2.1 2020010203040{n} {kind} {len(block)}\n".encode() + block + b"\n" for n, (url, kind, block) in enumerate(blocks)]
+    (tmp_path / "old.arc").write_bytes(b"".join(lines))
+    out = tmp_path / "new"
+    convert_archives(spark, str(tmp_path / "old.arc"), str(out))
+    data = b"".join(path.read_bytes() for path in out.glob("part-*"))
+    starts = [match.start() for match in re.finditer(rb"\x1f\x8b\x08\0", data)]
+    members = [gzip.decompress(data[start:end]) for start, end in zip(starts, [*starts[1:], len(data)])]
+    alone = [record for member in members for record in parse_warc(io.BytesIO(member))]
+    assert [(r["url"], r["record_type"], r["content_type"]) for r in alone] == [
+        ("dns:a.example", "resource", "text/dns"), ("http://a/", "response", "application/http; msgtype=response"),
+        ("http://b/", "revisit", "application/http; msgtype=response"),
+    ]
+    assert alone[0]["payload"] == answer and alone[1]["payload"] == b"long " * 4_000_000
+    named = name_revisited(read_warc(spark, str(out), payload=False), "url").select("url", "refers_to")
+    assert {tuple(row) for row in named.collect()} == {("dns:a.example", None), ("http://a/", None), ("http://b/", "http://a/")}
+
+
+def test_no_archives_give_no_records(spark, tmp_path):
+    (tmp_path / "empty.arc").write_bytes(b"")
+    out = str(tmp_path / "new")
+    convert_archives(spark, str(tmp_path / "empty.arc"), out)
+    assert read_arc(spark, str(tmp_path / "empty.arc")).isEmpty() and read_warc(spark, out).isEmpty()
+
+
 def test_counts_equal_the_tokenizer(spark):
     # Equal sums of scores make ties; "z" and the accented letter are unknown.
     pieces = {"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -6.0, "▁a": -5.0, "abb": -8.0, "▁ab": -7.0, "c": -1.0, "bc": -4.0}
