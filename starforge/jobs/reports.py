@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs.staging import clean_measure_sql
 from starforge.jobs.warehouse import DENORMALIZED_MARKET_WATCH_SQL, market_watch_sql
-from starforge.plans import reports
+from starforge.plans import indices, reports
 from starforge.schema import COMPANY, MARKET_WATCH, MEASURES, NATURAL_COLUMNS
 from starforge.sources.tables import read_staging, read_table, read_warehouse
 
@@ -197,3 +197,32 @@ def company_rename_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of stock codes held more than once, with the dates each was observed."""
     wh = read_warehouse(spark, data_dir)
     return reports.company_rename_timeline(wh[MARKET_WATCH.fact], wh.tables)
+
+
+SECTOR_INDEX_SQL = r"""
+WITH texts AS (
+  SELECT *, CAST(loaddatetime AS DATE) AS loaddate, regexp_replace(lastprice, '^\s+|\s+$', '', 'g') AS last_text,
+         regexp_extract(regexp_replace(marketcap, '^\s+|\s+$', '', 'g'), '^([0-9]+(\.[0-9]+)?)([mMbB])$', ['n', 'f', 'unit']) AS cap
+  FROM scrapcomp WHERE loaddatetime IS NOT NULL
+), closes AS (
+  SELECT stockcode, loaddate, sector, CAST(last_text AS DOUBLE) AS price,
+         CAST(cap.n AS DOUBLE) * CASE WHEN lower(cap.unit) = 'b' THEN 1000 ELSE 1 END AS weight
+  FROM texts WHERE regexp_matches(last_text, '^[0-9]+(\.[0-9]+)?$') AND TRY_CAST(last_text AS DOUBLE) > 0 AND TRY_CAST(cap.n AS DOUBLE) > 0
+  QUALIFY row_number() OVER (PARTITION BY stockcode, loaddate ORDER BY loaddatetime DESC, id DESC) = 1
+), followed AS (
+  SELECT *, lead(loaddate) OVER s AS next_date, lead(price) OVER s AS next_price
+  FROM closes WINDOW s AS (PARTITION BY stockcode ORDER BY loaddate)
+), changes AS (
+  SELECT d.loaddate, sector, count(*) AS members,
+         sum(weight * CASE WHEN d.loaddate = next_date THEN next_price / price ELSE 1 END) / sum(weight) AS change
+  FROM (SELECT DISTINCT loaddate FROM closes) d
+  JOIN followed f ON f.loaddate < d.loaddate AND (next_date IS NULL OR d.loaddate <= next_date)
+  GROUP BY d.loaddate, sector
+)
+SELECT loaddate, sector, members, 100 * product(change) OVER (PARTITION BY sector ORDER BY loaddate) AS index_value FROM changes
+"""
+
+
+def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price index per sector, weighted by market capitalisation, to compare sectors over time."""
+    return indices.sector_index(read_staging(spark, data_dir))
