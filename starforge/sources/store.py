@@ -31,8 +31,10 @@ from pyspark.sql import types as T
 from starforge.operators.warehouse import Warehouse, conform
 from starforge.schema import MARKET_WATCH, StarSchema, table_schema
 
+# What a version keeps beside its tables has a name with this in front.  The next version doesn't take it over.
+BESIDE = "_"
 # Name under which a version lists the staging rows it rejected.
-REJECTS = "_rejects"
+REJECTS = f"{BESIDE}rejects"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -108,21 +110,25 @@ class WarehouseStore:
         tables = {
             name: reduce(lambda a, b: a.unionByName(b), [self._read_segment(name, p) for p in paths])
             for name, paths in manifest.items()
-            if name != REJECTS
+            if not name.startswith(BESIDE)
         }
         high = json.loads(version["high_keys"] or "{}")
         return Warehouse(tables, high, bool(version["checked"]))
 
-    def rejects(self, version: dict | None = None) -> DataFrame | None:
-        """The staging rows that ``version`` (default: the newest) rejected, or None if it kept none."""
+    def derived(self, name: str, version: dict | None = None) -> DataFrame | None:
+        """The table ``name`` derived from ``version`` (default: the newest), or None if it kept none."""
         version = self.latest() if version is None else version
-        paths = json.loads(version["manifest"]).get(REJECTS) if version else None
+        paths = json.loads(version["manifest"]).get(f"{BESIDE}{name}") if version else None
         return self.spark.read.parquet(*paths) if paths else None
 
+    def rejects(self, version: dict | None = None) -> DataFrame | None:
+        """The staging rows that ``version`` (default: the newest) rejected, or None if it kept none."""
+        return self.derived(REJECTS.removeprefix(BESIDE), version)
+
     def _base_manifest(self, base: dict | None) -> dict:
         """The table folders that a version over ``base`` starts from."""
         tables = {} if base is None else json.loads(base["manifest"])
-        return {k: list(v) for k, v in tables.items() if k != REJECTS}
+        return {k: list(v) for k, v in tables.items() if not k.startswith(BESIDE)}
 
     def _commit(self, manifest: dict, label: str, high_keys: Mapping[str, int | None], checked: bool) -> dict:
         return self._commit_many([(manifest, label, high_keys)], checked)[0]
@@ -169,12 +175,14 @@ class WarehouseStore:
         high_keys: Mapping[str, int | None] | None = None,
         checked: bool = False,
         rejects: DataFrame | None = None,
+        derived: Mapping[str, DataFrame] | None = None,
     ) -> dict:
         """Write a new version and mark it complete.
 
         ``replace`` tables are written whole; ``append`` tables are the rows
         added to the ``base`` version's table; other tables are carried over
-        from ``base``.  ``rejects`` are kept beside the tables.  The log row is written last.
+        from ``base``.  ``rejects`` and tables ``derived`` from this version are kept beside
+        them.  The log row is written last.
         """
         append = append or {}
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
@@ -187,9 +195,12 @@ class WarehouseStore:
             path = f"{folder}/{name}"
             self._write(conform(df, table_schema(name, self.star)), name, path)
             manifest[name] = [*manifest.get(name, []), path]
+        beside = dict(derived or {})
         if rejects is not None:
-            manifest[REJECTS] = [f"{folder}/{REJECTS.strip('_')}"]
-            rejects.write.parquet(manifest[REJECTS][0])
+            beside[REJECTS.removeprefix(BESIDE)] = rejects
+        for name, df in beside.items():
+            manifest[f"{BESIDE}{name}"] = [f"{folder}/{name}"]
+            df.write.parquet(f"{folder}/{name}")
         missing = set(self.star.tables) - set(manifest)
         if missing:
             raise ValueError(f"version lacks tables: {sorted(missing)}")
