@@ -7,6 +7,9 @@ and those that begin like a neighbour mark where a passage may repeat.  From the
 is extended left and right: the windows of ``min_words`` words around each mark are sorted
 and compared in turn, and a window that an earlier document (or an earlier place in the same
 one) holds as well is a repeat.  Repeated windows that touch form one passage.
+
+Windows are compared by two independent codes of 96 bits in total: among 10^11 different
+windows, two would be taken for equal with a chance below one in a million.
 """
 
 from __future__ import annotations
@@ -27,13 +30,14 @@ MIN_WORDS = 50
 #: Word positions of which one suffix is kept at least.
 SPREAD = 25
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_PRIME = 0x9E3779B97F4A7C15
+_PRIME, _CHECK_PRIME = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 #: Stands for a missing doc_id, so that such rows come last.
 _NO_ID = 2**63 - 1
 #: Places that a task hands on at a time, about.
 _FRAME_PLACES = 100_000
-_PLACE = ["digest", "doc", "text_hash", "at"]
-_PLACE_SCHEMA = "digest long, doc long, text_hash long, at int"
+_WORDS = ["digest", "check"]
+_PLACE = [*_WORDS, "doc", "text_hash", "at"]
+_PLACE_SCHEMA = "digest long, check int, doc long, text_hash long, at int"
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -42,35 +46,44 @@ def word_codes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def run_codes(codes: np.ndarray, size: int) -> np.ndarray:
-    """A code for each run of ``size`` words."""
+def run_codes(codes: np.ndarray, size: int, prime: int = _PRIME) -> np.ndarray:
+    """A code for each run of ``size`` words; each odd ``prime`` gives other ones."""
     if len(codes) < size:
         return codes[:0]
     runs, length = codes, 1
     for bit in f"{size:b}"[1:]:
-        runs = runs[:-length] * np.uint64(pow(_PRIME, length, 2**64)) + runs[length:]
+        runs = runs[:-length] * np.uint64(pow(prime, length, 2**64)) + runs[length:]
         length *= 2
         if bit == "1":
-            runs = runs[:-1] * np.uint64(_PRIME) + codes[length:]
+            runs = runs[:-1] * np.uint64(prime) + codes[length:]
             length += 1
     runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return runs ^ (runs >> np.uint64(29))
 
 
-def kept_suffixes(codes: np.ndarray, min_words: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes and the codes of the words they begin with.
+def kept_suffixes(codes: np.ndarray, min_words: int, spread: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the kept suffixes, the codes of the words they begin with, and zeros.
 
     A run of ``min_words`` words holds at least one of them whole, wherever it stands.
+    These codes only tell where to look, so they need no second one to check them.
     """
     runs = run_codes(codes, min_words - spread + 1)
     if len(runs) < spread:
-        return np.array([], int), runs[:0]
+        return np.array([], int), runs[:0], np.array([], np.int32)
     at = np.unique(sliding_window_view(runs, spread).argmin(axis=1) + np.arange(len(runs) - spread + 1))
-    return at, runs[at]
+    return at, runs[at], np.zeros(len(at), np.int32)
+
 
+def windows_around(codes: np.ndarray, marks: np.ndarray, min_words: int, spread: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the windows that may hold a marked suffix, and the two codes of each."""
+    windows = run_codes(codes, min_words)
+    near = (np.asarray(marks)[:, None] - np.arange(spread)).reshape(-1)
+    at = np.unique(near[(near >= 0) & (near < len(windows))])
+    return at, windows[at], run_codes(codes, min_words, _CHECK_PRIME)[at].astype(np.uint32).view(np.int32)
 
-def _frames(found: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """Tables of places, from each document's id, text hash, positions and their digests."""
+
+def _frames(found: Iterable[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Tables of places, from each document's id, text hash, positions and their codes."""
     held, size = [], 0
     for document in found:
         if len(document[2]):
@@ -83,11 +96,11 @@ def _frames(found: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterato
         yield _frame(held)
 
 
-def _frame(held: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    docs, hashes, at, digests = zip(*held)
+def _frame(held: list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    docs, hashes, at, digests, checks = zip(*held)
     counts = [len(places) for places in at]
     return pd.DataFrame({
-        "digest": np.concatenate(digests).view(np.int64), "doc": np.repeat(np.array(docs, np.int64), counts),
+        "digest": np.concatenate(digests).view(np.int64), "check": np.concatenate(checks), "doc": np.repeat(np.array(docs, np.int64), counts),
         "text_hash": np.repeat(np.array(hashes, np.int64), counts), "at": np.concatenate(at).astype(np.int32),
     })
 
@@ -105,11 +118,11 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows whose digest stands at an earlier place too.
+    """Rows whose words stand at an earlier place too; those with ``edge`` 0 are sure.
 
     The place at which a partition opens may have an earlier one in the partition before.
     Its rows are returned with ``edge`` 1, and the first place of the partition's last
-    digest with ``edge`` 2, so that the two can be compared.
+    words with ``edge`` 2, so that the two can be compared.  Only these keep their codes.
     """
     opening = head = None
     for rows in batches:
@@ -117,13 +130,14 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         places = rows[_PLACE].to_numpy()
         opening = places[0] if opening is None else opening
-        head = places[0] if head is None or head[0] != places[0, 0] else head
-        # The first place with each row's digest: the one carried over, or a row of this batch.
-        new = np.r_[False, places[1:, 0] != places[:-1, 0]]
+        head = places[0] if head is None or (head[:2] != places[0, :2]).any() else head
+        # The first place with each row's words: the one carried over, or a row of this batch.
+        new = np.r_[False, (places[1:, :2] != places[:-1, :2]).any(axis=1)]
         heads = np.vstack([head, places])[np.maximum.accumulate(np.where(new, np.arange(1, len(places) + 1), 0))]
         head = heads[-1]
         opens = (places == opening).all(axis=1)
-        yield rows.assign(edge=opens.astype(np.int32))[opens | (places != heads).any(axis=1)]
+        codes = {name: rows[name].where(opens, 0) for name in _WORDS}
+        yield rows.assign(**codes, edge=opens.astype(np.int32))[opens | (places != heads).any(axis=1)]
     if head is not None:
         yield pd.DataFrame([[*head, 2]], columns=[*_PLACE, "edge"])
 
@@ -155,16 +169,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int =
     if marks.count() <= BROADCAST_ROWS:
         marked = F.broadcast(marked)
 
-    def around(text: str, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        windows = run_codes(word_codes(text), min_words)
-        near = (np.asarray(marks)[:, None] - np.arange(spread)).reshape(-1)
-        at = np.unique(near[(near >= 0) & (near < len(windows))])
-        return at, windows[at]
-
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield from _frames(
-                (doc, hashed, *around(text, marks))
+                (doc, hashed, *windows_around(word_codes(text), marks, min_words, spread))
                 for doc, hashed, text, marks in zip(rows["doc"], rows["text_hash"], rows["text"], rows["marks"])
             )
 
@@ -172,8 +180,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spread: int =
     windows = stored(windows.mapInPandas(extend, _PLACE_SCHEMA), "windows")
     repeats = stored(_in_order(windows).mapInPandas(_repeats, _PLACE_SCHEMA + ", edge int"), "repeated-windows")
     place = F.struct("doc", "text_hash", "at")
-    firsts = repeats.filter("edge = 2").groupBy("digest").agg(F.min(place).alias("first"))  # one a partition at most
-    opening = repeats.filter("edge = 1").distinct().join(firsts, "digest").filter(F.col("first") < place)
+    firsts = repeats.filter("edge = 2").groupBy(*_WORDS).agg(F.min(place).alias("first"))  # one a partition at most
+    opening = repeats.filter("edge = 1").distinct().join(firsts, _WORDS).filter(F.col("first") < place)
     starts = repeats.filter("edge = 0").select("doc", "text_hash", "at").union(opening.select("doc", "text_hash", "at"))
 
     @F.pandas_udf("array<array<int>>")

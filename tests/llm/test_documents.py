@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import language, toxicity
 from starforge.llm.decontaminate import drop_contaminated, find_benchmark_leaks
 from starforge.llm.mixing import mix_sources
-from starforge.llm.passages import drop_repeated_passages, repeated_passages
+from starforge.llm.passages import _repeats, drop_repeated_passages, repeated_passages, windows_around, word_codes
 from starforge.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates
 
 DOCS = "doc_id long, text string, item string"
@@ -88,6 +90,18 @@ def test_repeated_passages_equal_all_windows(spark):
         assert (left[doc] or "").split() == words
 
 
+def test_windows_with_one_equal_code_are_no_repeats():
+    def rows(*places):
+        return pd.DataFrame(places, columns=["digest", "check", "doc", "text_hash", "at"])
+
+    found = pd.concat(_repeats(iter([rows((5, 1, 1, 0, 0), (5, 2, 2, 0, 0)), rows((5, 2, 3, 0, 4), (5, 3, 4, 0, 0), (6, 3, 5, 0, 0))])))
+    assert found[found["edge"] == 0]["doc"].tolist() == [3]
+    assert found[found["edge"] > 0][["digest", "check", "doc", "edge"]].values.tolist() == [[5, 1, 1, 1], [6, 3, 5, 2]]
+    codes = word_codes(" ".join(map(str, range(40))))
+    at, digests, checks = windows_around(codes, np.array([0, 12, 39]), 10, 5)
+    assert at.tolist() == [0, 8, 9, 10, 11, 12] and len(set(digests.tolist())) == len(set(checks.tolist())) == 6
+
+
 def test_mix_fills_shortages_from_siblings_first(spark):
     rows = [(f"{d}{s}{n}", " w" * 10, d, s) for d, s, size in (("a", "x", 2), ("a", "y", 100), ("b", "z", 100)) for n in range(size)]
     docs = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(rows)], "doc_id long, text string, domain string, source string")
