@@ -36,15 +36,15 @@ def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once under the shared scratch folder and read it back.
 
     Later steps then start from files that outlive any executor, and read only the
-    columns they need.
+    columns they need.  ``options`` are those of the Parquet writer.
     """
     path = scratch_path(df.sparkSession, label)
     with settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
-        df.write.parquet(path)
+        df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

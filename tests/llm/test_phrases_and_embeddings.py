@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starforge.llm import phrases
 from starforge.llm.phrases import collocations
 from starforge.llm.vector_copies import near_duplicate_vectors
 from starforge.llm.whitening import exceeding, leading_components, whiten
@@ -56,6 +57,31 @@ def test_no_frequent_phrases_give_no_rows(spark):
     assert collocations(spark.createDataFrame([("en", "a b c")], schema)).count() == 0
 
 
+def test_phrase_counting_stores_no_row_for_each_word(spark, monkeypatch):
+    written, store = [], phrases.stored
+
+    def counting(*args):
+        written.append(store(*args))
+        return written[-1]
+
+    monkeypatch.setattr(phrases, "stored", counting)
+    texts = spark.createDataFrame([("en", "one two three four five six " * 200)] * 4, "lang string, text string")
+    assert collocations(texts).count() > 0
+    assert max(table.count() for table in written) < 50
+
+
+def test_words_that_share_a_code_are_told_apart(spark, monkeypatch):
+    code = phrases._coded
+
+    def clashing(batch, seed):
+        joined, starts, codes, rows = code(batch, seed)
+        return joined, starts, np.minimum(codes, 1 if seed == 0 else 2**64 - 1).astype(np.uint64), rows
+
+    monkeypatch.setattr(phrases, "_coded", clashing)
+    texts = spark.createDataFrame([("en", "new york, old town")] * 5, "lang string, text string")
+    assert {row.phrase for row in collocations(texts, min_count=5).collect()} == {"new york", "old town"}
+
+
 @pytest.mark.parametrize("values", [[5, 5, 3, 3, 3, 1, 0.5], [1] * 6, [9, 4, 1e-3, 0, 0], [2], list(np.linspace(1, 1.001, 30))])
 def test_sliced_spectrum_equals_the_full_one(values):
     random = np.random.default_rng(5)
