@@ -31,6 +31,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    # Multi-line files can't be split on read, so each holds no more than one task should read.
+    "maxRecordsPerFile": "500000",
 }
 # On read, Spark turns both an empty field and a quoted empty field into NULL
 # unless told apart: quoted empties are read as this marker (a lone NUL
@@ -45,8 +47,8 @@ _LOG_SCHEMA = T.StructType(
 def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     """Write ``df`` as CSV with a header into a new folder under ``path`` and make it current.
 
-    Returns the folder written.  ``partitions`` sets the number of part files;
-    by default each task writes one, as multi-line files cannot be split on read.
+    Returns the folder written.  ``partitions`` sets the number of tasks that
+    write.  Each writes one part file, or several where its rows are many.
     """
     folder = f"{path.rstrip('/')}/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     out = df if partitions is None else df.repartition(partitions)

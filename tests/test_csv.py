@@ -41,3 +41,11 @@ def test_leading_index_column_is_dropped(spark):
     back = read_csv(spark, path, STAGING_SCHEMA.fromJson(STAGING_SCHEMA.jsonValue()), drop_index=True)
     assert back.columns == STAGING_SCHEMA.fieldNames()
     assert back.select("stockcode").orderBy("stockcode").collect()[0][0] == "0012"
+
+
+def test_long_tables_are_written_as_several_files(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/handoff"
+    write_csv(spark.range(0, 1_100_000, 1, 1), path)
+    back = read_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == back.count() == 1_100_000
