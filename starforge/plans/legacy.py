@@ -22,6 +22,7 @@ from starforge.operators.keys import assign_keys, first_seen_in_period
 from starforge.operators.staging import clean_staging, join_latest_date
 from starforge.operators.warehouse import Warehouse, conform, denormalize
 from starforge.schema import COMPANY, MARKET_WATCH, StarSchema
+from starforge.session import scratch_path
 
 _SRC, _SEQ = "__src", "__seq"
 
@@ -50,6 +51,10 @@ def legacy_refresh(staging: DataFrame, previous: Warehouse, star: StarSchema = M
     old_rows = old_fact.select(*star.natural_columns, F.lit(0).alias(_SRC), F.col(star.fact_id).alias(_SEQ))
     new_rows = batch.select(*star.natural_columns, F.lit(1).alias(_SRC), F.col("id").alias(_SEQ))
     rows = _first_occurrence(old_rows.unionByName(new_rows), star.natural_columns)
+    # Numbering reads the rows several times; stored, they are joined and de-duplicated only once.
+    path = scratch_path(staging.sparkSession, "legacy-observations")
+    rows.write.parquet(path)
+    rows = staging.sparkSession.read.schema(rows.schema).parquet(path)
     fact = assign_keys(rows, [_SEQ], star.fact_id, 0, groups=[_SRC])
     for dim in star.dimensions:
         on = ["stockcode"] if dim.table == COMPANY.table else list(dim.natural)
